@@ -1,0 +1,50 @@
+"""Series jobs against their reference SQL on the landed test tables (sf0.01 and odd rows)."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.compare import assert_same
+from tests.conftest import data_dir, duck
+from tidyfeed.plans import series as S
+from tidyfeed.plans import series_sql as Q
+
+CASES = [
+    ("current_readings", S.current_readings, Q.CURRENT_READINGS_SQL, ["series_id", "obs_time"]),
+    ("clean_series", S.clean_series, Q.CLEAN_SERIES_SQL, ["series_id", "obs_time"]),
+    ("yearly_means", S.yearly_means, Q.YEARLY_MEANS_SQL, ["series_id", "year"]),
+    ("yearly_preview", S.yearly_preview, Q.YEARLY_PREVIEW_SQL, ["series_id", "year"]),
+    ("period_means_unrounded", S.period_means_unrounded, Q.PERIOD_MEANS_UNROUNDED_SQL,
+     ["series_id", "group"]),
+    ("five_year_report", S.five_year_report, Q.FIVE_YEAR_REPORT_SQL, ["series_id", "year"]),
+    ("chart_feed", S.chart_feed, Q.CHART_FEED_SQL, ["series_id", "year", "series"]),
+    ("metric_null_counts", S.metric_null_counts, Q.METRIC_NULL_COUNTS_SQL, ["series_id", "metric"]),
+    ("metric_means", S.metric_means, Q.METRIC_MEANS_SQL, ["series_id"]),
+    ("fill_series_mean", S.fill_series_mean, Q.FILL_SERIES_MEAN_SQL, ["series_id", "obs_time"]),
+    ("running_metric_sums", S.running_metric_sums, Q.RUNNING_METRIC_SUMS_SQL,
+     ["series_id", "obs_time"]),
+    ("fill_pe10_constant", S.fill_pe10_constant, Q.FILL_PE10_CONSTANT_SQL, ["series_id", "obs_time"]),
+    ("clean_series_prev2", S.clean_series_prev2, Q.CLEAN_SERIES_PREV2_SQL, ["series_id", "obs_time"]),
+    ("rejected_readings", S.rejected_readings, Q.REJECTED_READINGS_SQL, None),
+    ("reading_revisions", S.reading_revisions, Q.READING_REVISIONS_SQL,
+     ["series_id", "obs_time", "metric", "new_batch_id"]),
+    ("batch_reconciliation", S.batch_reconciliation, Q.BATCH_RECONCILIATION_SQL, ["batch_id"]),
+    ("late_readings", S.late_readings, Q.LATE_READINGS_SQL, ["batch_id"]),
+    ("series_gap_runs", S.series_gap_runs, Q.SERIES_GAP_RUNS_SQL, ["series_id", "metric", "start_time"]),
+    ("calendar_five_year_means", S.calendar_five_year_means, Q.CALENDAR_FIVE_YEAR_MEANS_SQL,
+     ["series_id", "bucket_start"]),
+    ("yearly_change", S.yearly_change, Q.YEARLY_CHANGE_SQL, ["series_id", "year"]),
+    ("readings_with_period_means", S.readings_with_period_means, Q.READINGS_WITH_PERIOD_MEANS_SQL,
+     ["series_id", "obs_time"]),
+    ("rolling_five_year_means", S.rolling_five_year_means, Q.ROLLING_FIVE_YEAR_MEANS_SQL,
+     ["series_id", "obs_time"]),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,query,sql,key", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference(spark, folder, name, query, sql, key):
+    base = data_dir(folder)
+    actual = query(spark, base).toPandas()
+    expected = duck(base).execute(sql).fetchdf()
+    assert_same(actual, expected, key, rel=1e-7, abs_=1e-7)
