@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import numpy as np
@@ -11,7 +12,7 @@ import pandas as pd
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float) and math.isnan(v):
+    if v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
         return None
     if isinstance(v, (np.ndarray, list, tuple)):
         return tuple(_norm(x) for x in v)
@@ -19,6 +20,8 @@ def _norm(v):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (pd.Timestamp, np.datetime64)):
         return pd.Timestamp(v).to_pydatetime()
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, np.generic):
         return v.item()
     return v

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyfeed.operators import cells, contracts, layout, records as rec
+from tidyfeed.operators import cells, contracts, deliveries, layout, records as rec
 from tidyfeed.operators.contracts import CONTRACT_KEYS, PREAMBLE_KEYS
 from tidyfeed.sources.sinks import append_validation_log, write_partitioned
 from tidyfeed.sources.tables import read_table, sized_broadcast
@@ -266,3 +266,25 @@ def approx_distinct_students(spark: SparkSession, base: str, exact_below: int =
         F.coalesce(F.col("exact"), F.when(F.col("approx") < exact_below, F.lit(0)),
                    F.col("approx")).cast("bigint").alias("students"),
         F.col("body_rows").cast("bigint").alias("body_rows"))
+
+
+def header_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Files whose header names differ from their feed's usual header."""
+    run = FeedRun(spark, base)
+    return deliveries.header_drift(run.profiles, run.files)
+
+
+def duplicate_deliveries(spark: SparkSession, base: str) -> DataFrame:
+    """Files that repeat an earlier delivery of the same feed line for line."""
+    run = FeedRun(spark, base)
+    return deliveries.duplicate_deliveries(run.files, run.lines)
+
+
+def missing_deliveries(spark: SparkSession, base: str) -> DataFrame:
+    """Business dates with no delivery between a feed's first and last."""
+    return deliveries.missing_deliveries(FeedRun(spark, base).files)
+
+
+def late_files(spark: SparkSession, base: str, max_days: int = 7) -> DataFrame:
+    """Files delivered more than ``max_days`` after their business date."""
+    return deliveries.late_files(FeedRun(spark, base).files, max_days)
