@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyfeed.operators import gaps, periods, readings as rd, scan
+from tidyfeed.operators import coverage, gaps, periods, readings as rd, scan, stats
 from tidyfeed.operators.readings import BUCKET, METRICS
 from tidyfeed.sources.sinks import chart_feed_sink, csv_sink
 from tidyfeed.sources.tables import csv_scan, read_table
@@ -198,3 +198,39 @@ def batch_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 def late_readings(spark: SparkSession, base: str) -> DataFrame:
     """Batches that landed rows older than what their series had already received."""
     return rd.late_readings(read_table(spark, base, "readings"))
+
+
+def series_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per catalog series: span, row count, null shares and last load."""
+    return coverage.series_coverage(read_table(spark, base, "series"), current_readings(spark, base))
+
+
+def missing_periods(spark: SparkSession, base: str) -> DataFrame:
+    """Calendar months absent from monthly series between first and last reading."""
+    return coverage.missing_months(read_table(spark, base, "series"), current_readings(spark, base))
+
+
+def intraday_daily_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Daily open, close, high, low and bar count of intraday series."""
+    return coverage.intraday_daily_summary(read_table(spark, base, "series"),
+                                           current_readings(spark, base))
+
+
+def approx_metric_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median and 90th percentile of price per series."""
+    return stats.approx_quantiles(current_readings(spark, base))
+
+
+def trend_fit_per_series(spark: SparkSession, base: str) -> DataFrame:
+    """Straight-line trend of yearly mean log price against year per series."""
+    return stats.trend_fit(yearly_means(spark, base))
+
+
+def next_period_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Forecast of each series' next five-year period means, in chart-feed form."""
+    return stats.next_period_forecast(period_means_unrounded(spark, base))
+
+
+def reading_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """Readings far from their series' trailing one-year behaviour."""
+    return stats.reading_anomalies(_current(spark, base))
