@@ -22,21 +22,26 @@ from tidyfeed.sources.tables import read_table, sized_broadcast
 class FeedRun:
     """The stages of one validation run over the landed feed tables in ``base``."""
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str | None = None, *,
+                 files: DataFrame | None = None, lines: DataFrame | None = None,
+                 contract_table: DataFrame | None = None):
         self.spark = spark
         self.base = base
+        self._files, self._lines, self._contracts = files, lines, contract_table
 
     @cached_property
     def files(self) -> DataFrame:
-        return read_table(self.spark, self.base, "feed_files")
+        return self._files if self._files is not None else read_table(self.spark, self.base, "feed_files")
 
     @cached_property
     def lines(self) -> DataFrame:
-        return read_table(self.spark, self.base, "feed_lines")
+        return self._lines if self._lines is not None else read_table(self.spark, self.base, "feed_lines")
 
     @cached_property
     def parsed_contracts(self) -> DataFrame:
-        return contracts.parse_contracts(read_table(self.spark, self.base, "feed_contracts"))
+        table = (self._contracts if self._contracts is not None
+                 else read_table(self.spark, self.base, "feed_contracts"))
+        return contracts.parse_contracts(table)
 
     @cached_property
     def files_with_contract(self) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tidyfeed.operators import coverage, gaps, periods, readings as rd, scan, stats
 from tidyfeed.operators.readings import BUCKET, METRICS
 from tidyfeed.sources.sinks import chart_feed_sink, csv_sink
+from tidyfeed.plans import incremental
+from tidyfeed.session import run_dir
 from tidyfeed.sources.tables import csv_scan, read_table
 
 SERIES_COLUMNS = ["series_id", "obs_time", *METRICS]
@@ -234,3 +236,14 @@ def next_period_forecast(spark: SparkSession, base: str) -> DataFrame:
 def reading_anomalies(spark: SparkSession, base: str) -> DataFrame:
     """Readings far from their series' trailing one-year behaviour."""
     return stats.reading_anomalies(_current(spark, base))
+
+
+def incremental_clean(spark: SparkSession, base: str, steps: int = 8) -> DataFrame:
+    """The cleaned series kept current by upserting landed batches in ``steps`` steps of
+    consecutive batches (landing order), in a fresh state folder under the shared folder."""
+    readings = read_table(spark, base, "readings")
+    batches = read_table(spark, base, "reading_batches")
+    n = readings.select("batch_id").distinct().count()
+    per_step = max(1, -(-n // steps))
+    state = run_dir(spark, "incremental-clean")
+    return incremental.incremental_clean_job(spark, readings, batches, state, per_step)

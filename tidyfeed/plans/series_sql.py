@@ -280,3 +280,12 @@ APPROX_METRIC_QUANTILES_EXACT_SQL = f"""WITH {CURRENT_CTE}
 SELECT series_id, COUNT(sp500) AS n,
        quantile_disc(sp500, 0.5) AS p50, quantile_disc(sp500, 0.9) AS p90
 FROM cur WHERE sp500 IS NOT NULL GROUP BY series_id"""
+
+STREAM_YEARLY_MEANS_SQL = f"""WITH {CURRENT_CTE}
+SELECT series_id, year(obs_time) AS year, COUNT(*) AS rows, AVG(sp500) AS avg_sp500, AVG(pe10) AS avg_pe10
+FROM cur GROUP BY 1, 2"""
+
+LOAD_VOLUME_HOURLY_SQL = """
+SELECT b.provider, date_trunc('hour', r.loaded_at) AS hour, COUNT(*) AS rows,
+       COUNT(DISTINCT r.batch_id) AS batches
+FROM readings r LEFT JOIN reading_batches b USING (batch_id) GROUP BY 1, 2"""

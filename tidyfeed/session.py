@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,11 +26,10 @@ def local_session(cpus: int = 8, app: str = "tidyfeed", shuffle_partitions: int
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
-        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 
@@ -39,12 +39,19 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs write intermediate tables, streaming checkpoints and state there, so they survive
     the loss of an executor. It must be set by whoever owns the session.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+        jdir = sc._jsc.sc().getCheckpointDir()
         path = jdir.get() if jdir.isDefined() else None
+    if not path and sc.master.startswith("local"):
+        # Local mode runs in one JVM on one machine, so a local folder is shared by all tasks.
+        path = tempfile.mkdtemp(prefix="tidyfeed-state-")
+        sc.setCheckpointDir(path)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+    if not sc._jsc.sc().getCheckpointDir().isDefined():
+        sc.setCheckpointDir(path)
     return path
 
 
