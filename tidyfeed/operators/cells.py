@@ -105,9 +105,9 @@ def student_marks(body: DataFrame, profiles: DataFrame, first_mark: int = 4,
     rows = body.where(F.col("width") >= first_mark).join(names, "file_id", "left")
     exploded = rows.select(
         "file_id", "pos", "header_names",
-        F.element_at("cells", 1).alias("student_id"),
-        F.element_at("cells", 2).alias("first_name"),
-        F.element_at("cells", 3).alias("group_code"),
+        F.try_element_at("cells", F.lit(1)).alias("student_id"),
+        F.try_element_at("cells", F.lit(2)).alias("first_name"),
+        F.try_element_at("cells", F.lit(3)).alias("group_code"),
         F.posexplode("cells").alias("_i", "value"),
     ).where(F.col("_i") >= first_mark - 1)
     cell_no = (F.col("_i") + 1).cast("bigint")

@@ -259,7 +259,7 @@ def approx_distinct_students(spark: SparkSession, base: str, exact_below: int =
     """
     run = FeedRun(spark, base)
     ids = run.body.join(run.feed_names(), "file_id").select(
-        "feed_name", F.element_at("cells", 1).alias("sid"))
+        "feed_name", F.try_element_at("cells", F.lit(1)).alias("sid"))
     approx = ids.groupBy("feed_name").agg(
         F.approx_count_distinct(F.when(F.col("sid") != "", F.col("sid")), 0.01).alias("approx"),
         F.count(F.lit(1)).alias("body_rows"))
