@@ -51,15 +51,19 @@ def current_readings_bucketed(readings: DataFrame, bucket_hours: int = 1) -> Dat
     (series_id, bucket) so the ordered scans that follow need no further shuffle of rows.
 
     Of all versions of a series and time the one latest by loaded_at, then batch_id, then
-    line_no wins; exact copies are identical and collapse.
+    line_no wins; exact copies are identical and collapse. Only the observation time is
+    parsed before the shuffle (it is part of the key); metric texts travel as landed (they
+    are about as small as doubles) and only the winning version's texts are parsed.
     """
-    typed = (typed_readings(readings)
+    keyed = (readings
+             .select("series_id", parse_obs_time("obs_date").alias("obs_time"), *METRICS,
+                     "batch_id", "line_no", "loaded_at")
              .where(F.col("obs_time").isNotNull())
              .withColumn(BUCKET, time_bucket("obs_time", bucket_hours))
              .repartition("series_id", BUCKET))
     latest = F.max(F.struct("loaded_at", "batch_id", "line_no", *METRICS)).alias("v")
-    cur = typed.groupBy("series_id", BUCKET, "obs_time").agg(latest)
-    return cur.select("series_id", "obs_time", *[F.col(f"v.{m}").alias(m) for m in METRICS],
+    cur = keyed.groupBy("series_id", BUCKET, "obs_time").agg(latest)
+    return cur.select("series_id", "obs_time", *[parse_number(F.col(f"v.{m}")).alias(m) for m in METRICS],
                       F.col("v.batch_id").alias("batch_id"), F.col("v.loaded_at").alias("loaded_at"),
                       BUCKET)
 

@@ -50,11 +50,12 @@ def running_sums(df: DataFrame, values: Mapping[str, Column], by: Sequence[str]
     rows = df.join(prefix, keys)
     w = Window.partitionBy(*keys).orderBy(order)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    out = rows.withColumns({
+    local = rows.withColumns({
         **({serial: F.col("_pn") + F.row_number().over(w)} if serial else {}),
-        **{n: _add(F.col(f"_ps_{n}"), F.sum(values[n]).over(upto)) for n in names},
+        **{f"_ls_{n}": F.sum(values[n]).over(upto) for n in names},
     })
-    return out.drop("_pn", *[f"_ps_{n}" for n in names])
+    out = local.withColumns({n: _add(F.col(f"_ps_{n}"), F.col(f"_ls_{n}")) for n in names})
+    return out.drop("_pn", *[f"_ps_{n}" for n in names], *[f"_ls_{n}" for n in names])
 
 
 def previous_two(df: DataFrame, metrics: Sequence[str], by: Sequence[str] = ("series_id",),
