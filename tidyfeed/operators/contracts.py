@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidyfeed.sources.tables import sized_broadcast
+
 # The four contract keys, in contract order.
 CONTRACT_KEYS = ["header_record_position", "footer_record_position", "no_of_columns",
                  "no_of_records"]
@@ -52,15 +54,16 @@ def contract_as_of(files: DataFrame, parsed: DataFrame) -> DataFrame:
     """Each file with the contract version of its feed in force at delivery.
 
     The version in force has the latest ``valid_from`` at or before ``delivered_at``. The
-    contract table is small and fixed (a few versions per feed), so it is broadcast and the
-    interval join runs map-side; files never shuffle by feed, whose sizes are very uneven.
+    contract table is small and fixed (a few versions per feed), so it is broadcast (behind a
+    row-count check) and the interval join runs map-side; files never shuffle by feed, whose
+    sizes are very uneven.
     """
     c = parsed.alias("c")
     f = files.alias("f")
     cond = ((F.col("f.feed_name") == F.col("c.feed_name"))
             & (F.col("c.valid_from") <= F.col("f.delivered_at"))
             & (F.col("c.valid_to").isNull() | (F.col("f.delivered_at") < F.col("c.valid_to"))))
-    joined = f.join(F.broadcast(c), cond, "left")
+    joined = f.join(sized_broadcast(c), cond, "left")
     return joined.select("f.*", F.col("c.contract_id").alias("contract_id"),
                          F.col("c.version").alias("version"),
                          *[F.col(f"c.{k}").alias(k) for k in CONTRACT_KEYS])

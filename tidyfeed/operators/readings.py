@@ -30,7 +30,10 @@ def time_bucket(ts, hours: int = 1):
     """
     t = F.col(ts) if isinstance(ts, str) else ts
     h = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint") * 24 + F.hour(t)
-    return F.floor(h / hours).cast("bigint") if hours != 1 else h
+    b = F.floor(h / hours).cast("bigint") if hours != 1 else h
+    # Never null for a real time; declaring it so keeps joins on the bucket from adding
+    # inferred null filters that would stop branches from sharing one shuffle of rows.
+    return F.coalesce(b, F.lit(0).cast("bigint"))
 
 
 def typed_readings(readings: DataFrame) -> DataFrame:
