@@ -27,7 +27,7 @@ def test_no_single_partition_and_no_python(spark, job):
 
 
 def _final_plan(df) -> str:
-    df.write.format("noop").mode("overwrite").save()
+    df.collect()
     plan = _plan(df)
     return plan.split("== Initial Plan ==")[0]
 
