@@ -148,7 +148,9 @@ def test_validation_log_appends_one_write_per_run(spark, landed, tmp_path):
     log = str(tmp_path / "log")
     Fd.validation_job(spark, base, log, "run-1")
     Fd.validation_job(spark, base, log, "run-2")
-    table = spark.read.parquet(log)
+    table = spark.read.parquet(f"{log}/files")
+    findings = spark.read.parquet(f"{log}/findings")
+    assert findings.where("run_id = 'run-1'").count() == findings.where("run_id = 'run-2'").count() > 0
     per_run = {r["run_id"]: r["count"] for r in table.groupBy("run_id").count().collect()}
     assert per_run == {"run-1": len(ids), "run-2": len(ids)}
     good = table.where(f"run_id = 'run-1' AND file_id = {ids['none']}").first()

@@ -8,11 +8,13 @@ them; every stage is lazy, and Spark reuses shuffles that appear in several repo
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidyfeed.functions.messages import finding_message
 from tidyfeed.operators import cells, contracts, deliveries, layout, records as rec
 from tidyfeed.operators.contracts import CONTRACT_KEYS, PREAMBLE_KEYS
 from tidyfeed.sources.sinks import append_validation_log, write_partitioned
@@ -170,10 +172,18 @@ def validation_log(spark: SparkSession, base: str, run: FeedRun | None = None) -
 
 
 def validation_job(spark: SparkSession, base: str, log_path: str, run_id: str) -> DataFrame:
-    """Run the validation over every delivered file and append the run's log in one write."""
+    """Run the validation over every delivered file and append the run to the log.
+
+    ``<log_path>/files`` gets one row per file (stated preamble, expected contract, column
+    names, verdict, error count) and ``<log_path>/findings`` the error findings of passed
+    files with their messages; each is one append per run, tagged with ``run_id``.
+    """
     run = FeedRun(spark, base)
     log = validation_log(spark, base, run)
-    append_validation_log(log, log_path, run_id)
+    append_validation_log(log, os.path.join(log_path, "files"), run_id)
+    errors = run.findings().where(F.col("severity") == "error")
+    append_validation_log(errors.withColumn("message", finding_message()),
+                          os.path.join(log_path, "findings"), run_id)
     return run.verdicts
 
 

@@ -140,6 +140,13 @@ def clean_series_prev2(spark: SparkSession, base: str) -> DataFrame:
     return gaps.fill_prev2_mean(_current(spark, base)).select(*SERIES_COLUMNS)
 
 
+def clean_series_prev2_job(spark: SparkSession, base: str, out: str, mode: str = "error") -> DataFrame:
+    """Write the previous-two fill of the series as a parquet table."""
+    filled = clean_series_prev2(spark, base)
+    filled.write.mode(mode).parquet(out)
+    return filled
+
+
 def fill_prev2_recursive(spark: SparkSession, base: str) -> DataFrame:
     """Each null becomes the mean of the two previous values, filled ones included."""
     return gaps.fill_prev2_recursive(_current(spark, base)).select(*SERIES_COLUMNS)
