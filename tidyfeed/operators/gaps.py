@@ -17,11 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidyfeed.operators import recurrence
 from tidyfeed.operators.readings import BUCKET, METRICS
 from tidyfeed.operators.scan import previous_two, running_sums
 
@@ -164,57 +164,16 @@ def gap_runs(current: DataFrame, metrics: Sequence[str] = METRICS,
 
 # --- recursive previous-two fill -------------------------------------------------------------
 #
-# x_i is the reading when present, else the mean of x_(i-1) and x_(i-2). Before a series' first
-# reading nothing is known; right after it the state (x_i, x_(i-1)) acts as (v, v), which gives
-# "the previous value alone" for the next gap. After that every step is affine in the state,
-# so a chunk of rows acts on the state as an affine map. The rows of a series are cut into
-# chunks of at most ``chunk_rows`` consecutive rows (by serial number, so a chunk's size is
-# bounded however long the series is); chunk maps are folded per series over the small chunk
-# table, and each chunk then replays its rows from the exact incoming state.
+# The rows of a series are cut into chunks of at most ``chunk_rows`` consecutive rows (by
+# serial number, so a chunk's size is bounded however long the series is). Each chunk's effect
+# on the (last, before-last) state is an affine map (``recurrence``); maps are folded per
+# series over the small chunk table, and each chunk then replays its rows from the exact
+# incoming state.
 
 # Rows per chunk of the recursive fill: bounds the rows one pandas call holds.
 CHUNK_ROWS = 50_000
 
 
-def _chunk_map(values: np.ndarray):
-    """Affine effect of one chunk on the state (p, q) = (x_last, x_before_last).
-
-    Returns (empty_end, coef): ``empty_end`` is the end state when nothing was known on entry
-    (None if the chunk has no reading); ``coef`` gives p_out and q_out as
-    c0 + c1*p_in + c2*q_in when a state was known on entry.
-    """
-    p0, p1, p2 = 0.0, 1.0, 0.0
-    q0, q1, q2 = 0.0, 0.0, 1.0
-    ep = eq = None
-    for v in values.tolist():
-        if v != v:
-            x0, x1, x2 = (p0 + q0) / 2, (p1 + q1) / 2, (p2 + q2) / 2
-            if ep is not None:
-                ep, eq = (ep + eq) / 2, ep
-        else:
-            x0, x1, x2 = v, 0.0, 0.0
-            ep, eq = (v, v) if ep is None else (v, ep)
-        q0, q1, q2 = p0, p1, p2
-        p0, p1, p2 = x0, x1, x2
-    return (None if ep is None else (ep, eq)), (p0, p1, p2, q0, q1, q2)
-
-
-def _replay(values: np.ndarray, p, q) -> np.ndarray:
-    """Run the recurrence over a chunk's values from the incoming state (p, q)."""
-    out = []
-    for v in values.tolist():
-        if v != v:
-            x = float("nan") if p is None else (p + q) / 2
-        else:
-            x = v
-            if p is None:
-                p = q = v
-        out.append(x)
-        if x == x:
-            p, q = x, p
-    return np.array(out, dtype="float64")
-
-
 def fill_prev2_recursive(current: DataFrame, metrics: Sequence[str] = METRICS,
                          order: str = "obs_time", chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Each null becomes the mean of the previous two values, filled ones included.
@@ -222,62 +181,24 @@ def fill_prev2_recursive(current: DataFrame, metrics: Sequence[str] = METRICS,
     Three Arrow-batched passes, each bounded by one chunk or the per-series chunk table:
     per-chunk affine maps, a per-series fold over chunks, and a per-chunk replay.
     """
+    cloudpickle.register_pickle_by_value(recurrence)
+    metrics = list(metrics)
     key = ["series_id", "_chunk"]
     numbered = running_sums(current, {}, ("series_id",), order, serial="_serial")
+    # An explicit partition count keeps the Python passes spread over the cluster's shuffle
+    # parallelism; adaptive coalescing would otherwise pack small shuffles into few tasks.
+    parallelism = int(current.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = numbered.select(
         "series_id", ((F.col("_serial") - 1) / chunk_rows).cast("bigint").alias("_chunk"),
-        order, *metrics)
-
+        order, *metrics).repartition(parallelism, "series_id", "_chunk")
     map_fields = ", ".join(
         f"{m}_ep double, {m}_eq double, " + ", ".join(f"{m}_k{i} double" for i in range(6))
         for m in metrics)
-    map_schema = f"series_id long, _chunk long, {map_fields}"
-
-    def chunk_maps(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order)
-        rec = {"series_id": [pdf["series_id"].iloc[0]], "_chunk": [pdf["_chunk"].iloc[0]]}
-        for m in metrics:
-            end, coef = _chunk_map(pdf[m].to_numpy(dtype="float64", na_value=np.nan))
-            rec[f"{m}_ep"] = [np.nan if end is None else end[0]]
-            rec[f"{m}_eq"] = [np.nan if end is None else end[1]]
-            for i, c in enumerate(coef):
-                rec[f"{m}_k{i}"] = [c]
-        return pd.DataFrame(rec)
-
-    maps = rows.groupBy(*key).applyInPandas(chunk_maps, map_schema)
-
+    maps = rows.groupBy(*key).applyInPandas(recurrence.chunk_maps_fn(metrics, order),
+                                            f"series_id long, _chunk long, {map_fields}")
     state_schema = "series_id long, _chunk long, " + ", ".join(
         f"{m}_p double, {m}_q double" for m in metrics)
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_chunk")
-        out = {"series_id": pdf["series_id"].to_numpy(), "_chunk": pdf["_chunk"].to_numpy()}
-        for m in metrics:
-            ep, eq = pdf[f"{m}_ep"].to_numpy(), pdf[f"{m}_eq"].to_numpy()
-            k = pdf[[f"{m}_k{i}" for i in range(6)]].to_numpy()
-            ps, qs = np.full(len(pdf), np.nan), np.full(len(pdf), np.nan)
-            p = q = None
-            for j in range(len(pdf)):
-                if p is not None:
-                    ps[j], qs[j] = p, q
-                    p, q = (k[j, 0] + k[j, 1] * p + k[j, 2] * q,
-                            k[j, 3] + k[j, 4] * p + k[j, 5] * q)
-                elif not np.isnan(ep[j]):
-                    p, q = ep[j], eq[j]
-            out[f"{m}_p"], out[f"{m}_q"] = ps, qs
-        return pd.DataFrame(out)
-
-    states = maps.groupBy("series_id").applyInPandas(fold, state_schema)
-
+    states = maps.groupBy("series_id").applyInPandas(recurrence.fold_fn(metrics), state_schema)
     out_schema = "series_id long, obs_time timestamp_ntz, " + ", ".join(f"{m} double" for m in metrics)
-
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order)
-        res = {"series_id": pdf["series_id"].to_numpy(), "obs_time": pdf[order].to_numpy()}
-        for m in metrics:
-            p0, q0 = pdf[f"{m}_p"].iloc[0], pdf[f"{m}_q"].iloc[0]
-            start = (None, None) if pd.isna(p0) else (float(p0), float(q0))
-            res[m] = _replay(pdf[m].to_numpy(dtype="float64", na_value=np.nan), *start)
-        return pd.DataFrame(res)
-
-    return rows.join(states, key).groupBy(*key).applyInPandas(replay, out_schema)
+    return rows.join(states, key).groupBy(*key).applyInPandas(
+        recurrence.replay_fn(metrics, order), out_schema)
