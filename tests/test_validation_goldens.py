@@ -156,3 +156,28 @@ def test_validation_log_appends_one_write_per_run(spark, landed, tmp_path):
     good = table.where(f"run_id = 'run-1' AND file_id = {ids['none']}").first()
     assert good["errors"] == 3 and good["passed"]
     assert {e["key"]: e["value"] for e in good["expected"]}["No OfColumns"] == "4"
+
+
+def test_validate_folder_of_real_files(spark, tmp_path):
+    folder = tmp_path / "incoming"
+    folder.mkdir()
+    for change in ["none", "short_footer", "ragged_first_body", "junk_cell", "quoted_break"]:
+        (folder / f"{change}.csv").write_text("\n".join(_variant(change)) + "\n")
+    (folder / "empty.csv").write_text("")
+    (folder / "trailing_blank.csv").write_text("\n".join(GOOD) + "\n\n")
+    contract = tmp_path / "ext.config"
+    contract.write_text(CONTRACT.replace(",", ",\n") + "\n")
+    verdicts, findings = Fd.validate_folder(spark, str(folder), str(contract))
+    got = {os.path.basename(r["file_name"]): (r["passed"], r["reason"]) for r in verdicts.collect()}
+    assert got == {
+        "none.csv": (True, None), "short_footer.csv": (False, "structure_mismatch"),
+        "ragged_first_body.csv": (True, None), "junk_cell.csv": (False, "bad_preamble"),
+        "quoted_break.csv": (True, None), "empty.csv": (False, "too_short"),
+        "trailing_blank.csv": (False, "structure_mismatch"),
+    }
+    good = findings.where(findings.file_name.endswith("none.csv")).count()
+    assert good == 6
+    strict, _ = Fd.validate_folder(spark, str(folder), str(contract), strict=True)
+    got = {os.path.basename(r["file_name"]): (r["passed"], r["reason"]) for r in strict.collect()}
+    assert got["short_footer.csv"] == (True, None)
+    assert got["ragged_first_body.csv"] == (False, "structure_mismatch")

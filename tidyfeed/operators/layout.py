@@ -24,11 +24,12 @@ from tidyfeed.operators.contracts import CONTRACT_KEYS, PREAMBLE_KEYS
 REASONS = ["no_contract", "too_short", "bad_preamble", "structure_mismatch", "preamble_mismatch"]
 
 
-def file_profiles(records: DataFrame, files_with_contract: DataFrame) -> DataFrame:
+def file_profiles(records: DataFrame, files_with_contract: DataFrame, strict: bool = False) -> DataFrame:
     """One row per file: contract_id, header_pos, footer_pos, n_columns, n_records, header_names.
 
     ``files_with_contract`` is ``contracts.contract_as_of`` output. Files without records get
-    header_pos 0, footer_pos 0, n_columns null, n_records 0, header_names null.
+    header_pos 0, footer_pos 0, n_columns null, n_records 0, header_names null. With
+    ``strict`` the record count covers the true body (header_pos < pos < footer_pos).
     """
     n_expected = files_with_contract.select(
         "file_id", parse_int_text("no_of_columns").alias("_n"))
@@ -38,11 +39,17 @@ def file_profiles(records: DataFrame, files_with_contract: DataFrame) -> DataFra
         "_ncol": F.max(F.when(F.col("pos") == 5, F.col("width"))).over(w),
     })
     hpos = F.coalesce(F.col("_hpos"), F.lit(0))
+    if strict:
+        last = F.max("pos").over(w)
+        marked = marked.withColumn("_last", last)
+        in_count = (F.col("pos") > hpos) & (F.col("pos") < F.col("_last"))
+    else:
+        in_count = F.col("pos") >= hpos + 2
     measured = marked.groupBy("file_id").agg(
         F.max(hpos).alias("header_pos"),
         F.max("pos").alias("footer_pos"),
         F.max("_ncol").alias("n_columns"),
-        F.count_if((F.col("pos") >= hpos + 2) & (F.col("width") == F.col("_ncol"))).alias("n_records"),
+        F.count_if(in_count & (F.col("width") == F.col("_ncol"))).alias("n_records"),
         F.max(F.when(F.col("pos") == F.col("_hpos"), F.col("cells"))).alias("header_names"),
     )
     return files_with_contract.select("file_id", "contract_id").join(measured, "file_id", "left").select(

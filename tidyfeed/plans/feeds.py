@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidyfeed.functions.messages import finding_message
 from tidyfeed.operators import cells, contracts, deliveries, layout, records as rec
 from tidyfeed.operators.contracts import CONTRACT_KEYS, PREAMBLE_KEYS
+from tidyfeed.sources import files as file_source
 from tidyfeed.sources.sinks import append_validation_log, write_partitioned
 from tidyfeed.sources.tables import read_table, sized_broadcast
 
@@ -26,9 +27,10 @@ class FeedRun:
 
     def __init__(self, spark: SparkSession, base: str | None = None, *,
                  files: DataFrame | None = None, lines: DataFrame | None = None,
-                 contract_table: DataFrame | None = None):
+                 contract_table: DataFrame | None = None, strict: bool = False):
         self.spark = spark
         self.base = base
+        self.strict = strict
         self._files, self._lines, self._contracts = files, lines, contract_table
 
     @cached_property
@@ -55,7 +57,7 @@ class FeedRun:
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return layout.file_profiles(self.records, self.files_with_contract)
+        return layout.file_profiles(self.records, self.files_with_contract, self.strict)
 
     @cached_property
     def preambles(self) -> DataFrame:
@@ -74,8 +76,8 @@ class FeedRun:
     def body_cells(self) -> DataFrame:
         return cells.body_cells(self.body, self.profiles)
 
-    def findings(self, strict: bool = False) -> DataFrame:
-        return cells.cell_findings(self.body, strict)
+    def findings(self, strict: bool | None = None) -> DataFrame:
+        return cells.cell_findings(self.body, self.strict if strict is None else strict)
 
     def feed_names(self) -> DataFrame:
         return self.files.select("file_id", "feed_name")
@@ -303,3 +305,21 @@ def missing_deliveries(spark: SparkSession, base: str) -> DataFrame:
 def late_files(spark: SparkSession, base: str, max_days: int = 7) -> DataFrame:
     """Files delivered more than ``max_days`` after their business date."""
     return deliveries.late_files(FeedRun(spark, base).files, max_days)
+
+
+def validate_folder(spark: SparkSession, folder: str, contract_path: str, feed_name: str = "feed",
+                    strict: bool = False, glob: str = "*.csv") -> tuple[DataFrame, DataFrame]:
+    """Validate every CSV file under ``folder`` against one contract file.
+
+    Returns (verdicts, findings). Files are listed (zero-byte ones included), their lines
+    read and numbered per file, and judged exactly as landed feeds are; one bad file never
+    fails the run. With ``strict`` the record count covers the true body and marks out of
+    range are reported.
+    """
+    run = FeedRun(spark, files=file_source.list_files(spark, folder, feed_name, glob),
+                  lines=file_source.read_lines(spark, folder, glob),
+                  contract_table=file_source.contract_scan(spark, contract_path, feed_name),
+                  strict=strict)
+    names = run.files.select("file_id", "file_name")
+    return (run.verdicts.join(names, "file_id"),
+            run.findings().join(names, "file_id"))

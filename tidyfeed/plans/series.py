@@ -93,25 +93,30 @@ def read_cleaned_csv(spark: SparkSession, path: str) -> DataFrame:
                       *[F.col(m).try_cast("double").alias(m) for m in METRICS])
 
 
-def yearly_means(spark: SparkSession, base: str) -> DataFrame:
-    """Mean of each cleaned metric per series and calendar year, with the year's rank."""
+def _yearly(spark: SparkSession, base: str) -> DataFrame:
     return periods.yearly_avg(cleaned_series(spark, base))
 
 
+def yearly_means(spark: SparkSession, base: str) -> DataFrame:
+    """Mean of each cleaned metric per series and calendar year, with the year's rank,
+    sorted by series and year (the yearly table is small: one row per series and year)."""
+    return _yearly(spark, base).orderBy("series_id", "year")
+
+
 def yearly_preview(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     """The first ``n`` years of each series' yearly means."""
-    return yearly_means(spark, base).where(F.col("rank") <= n).select(
+    return _yearly(spark, base).where(F.col("rank") <= n).select(
         "series_id", "year", "rank", "avg_sp5000", "avg_pe10")
 
 
 def period_means_unrounded(spark: SparkSession, base: str) -> DataFrame:
     """Five-present-year group means of yearly means, unrounded, keyed by group number."""
-    return periods.period_avg(yearly_means(spark, base))
+    return periods.period_avg(_yearly(spark, base))
 
 
 def five_year_report(spark: SparkSession, base: str) -> DataFrame:
     """Rounded five-year means with start-year labels, from the cleaned series."""
-    return periods.five_year_report(yearly_means(spark, base))
+    return periods.five_year_report(_yearly(spark, base))
 
 
 def five_year_report_job(spark: SparkSession, cleaned_path: str, out: str,
@@ -161,12 +166,12 @@ def readings_with_period_means(spark: SparkSession, base: str) -> DataFrame:
 
 def calendar_five_year_means(spark: SparkSession, base: str) -> DataFrame:
     """Five-year means in fixed calendar buckets, for comparison with positional groups."""
-    return periods.calendar_buckets(yearly_means(spark, base))
+    return periods.calendar_buckets(_yearly(spark, base))
 
 
 def yearly_change(spark: SparkSession, base: str) -> DataFrame:
     """Year-over-year change of yearly mean price and earnings."""
-    return periods.yearly_change(yearly_means(spark, base))
+    return periods.yearly_change(_yearly(spark, base))
 
 
 def rolling_five_year_means(spark: SparkSession, base: str, years: int = 5) -> DataFrame:
@@ -232,7 +237,7 @@ def approx_metric_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def trend_fit_per_series(spark: SparkSession, base: str) -> DataFrame:
     """Straight-line trend of yearly mean log price against year per series."""
-    return stats.trend_fit(yearly_means(spark, base))
+    return stats.trend_fit(_yearly(spark, base))
 
 
 def next_period_forecast(spark: SparkSession, base: str) -> DataFrame:
