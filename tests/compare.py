@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a reference result, order-free and float-tolerant."""
+"""Comparing a Spark result with an expected result, order-free and float-tolerant."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Feed validation jobs against their reference SQL on the landed test tables."""
+"""Feed validation jobs against their plain SQL statement (DuckDB) on the landed test tables."""
 
 from __future__ import annotations
 
@@ -41,7 +41,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,query,sql,key", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference(spark, folder, name, query, sql, key):
+def test_matches_sql(spark, folder, name, query, sql, key):
     base = data_dir(folder)
     actual = query(spark, base).toPandas()
     expected = duck(base).execute(sql).fetchdf()

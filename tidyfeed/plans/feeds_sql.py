@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feed validation jobs, over views named as the
+"""Plain SQL statements (DuckDB dialect) of what the feed validation jobs return, over views named as the
 landed tables. Written the plain single-machine way; tests run both and compare."""
 
 from __future__ import annotations

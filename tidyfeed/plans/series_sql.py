@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the series jobs, over views named as the landed tables.
+"""Plain SQL statements (DuckDB dialect) of what the series jobs return, over views named as the landed tables.
 
 Each constant states what one job returns, written the plain single-machine way: windows
 over whole series, no buckets. Tests run both and compare. The SQL is built from the metric
