@@ -23,6 +23,7 @@ CASES = [
     ("passed_file_bodies", Fd.passed_file_bodies, Q.PASSED_FILE_BODIES_SQL, ["file_id", "pos"]),
     ("body_cells", Fd.body_cells, Q.BODY_CELLS_SQL, ["file_id", "pos", "cell_no"]),
     ("digit_cells", Fd.digit_cells, Q.DIGIT_CELLS_SQL, ["file_id", "pos", "cell_no"]),
+    ("validation_log", Fd.validation_log, Q.VALIDATION_LOG_SQL, ["file_id"]),
     ("rejected_files", Fd.rejected_files, Q.REJECTED_FILES_SQL, ["file_id"]),
     ("cell_rule_counts", Fd.cell_rule_counts, Q.CELL_RULE_COUNTS_SQL, ["feed_name", "rule"]),
     ("feed_daily_pass_rate", Fd.feed_daily_pass_rate, Q.FEED_DAILY_PASS_RATE_SQL, ["feed_name", "day"]),

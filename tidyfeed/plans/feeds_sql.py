@@ -280,3 +280,14 @@ SELECT file_id, feed_name, business_date, delivered_at,
        CAST(date_diff('day', business_date, CAST(delivered_at AS DATE)) AS INTEGER) AS lag_days
 FROM feed_files
 WHERE business_date IS NOT NULL AND date_diff('day', business_date, CAST(delivered_at AS DATE)) > 7"""
+
+VALIDATION_LOG_SQL = f"""WITH x AS ({FEED_FINDINGS_SQL}), {VERDICTS_CTE},
+e AS (SELECT file_id, COUNT(*) AS errors FROM x WHERE severity = 'error' GROUP BY file_id),
+pm AS (SELECT file_id, map_from_entries(list(struct_pack(k := key, v := value))) AS preamble
+       FROM pre GROUP BY file_id)
+SELECT fc.file_id, fc.file_name, COALESCE(pm.preamble, MAP {{}})::MAP(VARCHAR, VARCHAR) AS preamble,
+       CASE WHEN fc.contract_id IS NOT NULL THEN map_from_entries(list_filter([{", ".join(
+           f"struct_pack(k := '{_SPELLING[k]}', v := fc.{k})" for k in _KEYS)}], lambda e: e.v IS NOT NULL)) END AS expected,
+       prof.header_names AS column_names, v.passed, v.reason, COALESCE(e.errors, 0) AS errors
+FROM fc JOIN prof USING (file_id) JOIN verdicts v USING (file_id)
+LEFT JOIN pm USING (file_id) LEFT JOIN e USING (file_id)"""
