@@ -36,6 +36,7 @@ CASES = [
     ("yearly_change", S.yearly_change, Q.YEARLY_CHANGE_SQL, ["series_id", "year"]),
     ("readings_with_period_means", S.readings_with_period_means, Q.READINGS_WITH_PERIOD_MEANS_SQL,
      ["series_id", "obs_time"]),
+    ("fill_rule_comparison", S.fill_rule_comparison, Q.FILL_RULE_COMPARISON_SQL, ["series_id", "metric"]),
     ("rolling_five_year_means", S.rolling_five_year_means, Q.ROLLING_FIVE_YEAR_MEANS_SQL,
      ["series_id", "obs_time"]),
 ]

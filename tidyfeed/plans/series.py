@@ -259,3 +259,28 @@ def incremental_clean(spark: SparkSession, base: str, steps: int = 8) -> DataFra
     per_step = max(1, -(-n // steps))
     state = run_dir(spark, "incremental-clean")
     return incremental.incremental_clean_job(spark, readings, batches, state, per_step)
+
+
+def fill_rule_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """How far the cleaning job's fills are from the previous-two rule on the same gaps.
+
+    Per series and metric: gaps (null current readings), how many each rule fills, and the
+    mean and largest absolute difference where both fill. Both fills run on one lineage over
+    the bucketed current readings, so rows shuffle once.
+    """
+    cur = _current(spark, base).withColumns({f"_o_{m}": F.col(m) for m in METRICS})
+    cleaned = gaps.clean_series(cur)
+    both = gaps.fill_prev2_mean(cleaned.withColumns(
+        {**{f"_clean_{m}": F.col(m) for m in METRICS}, **{m: F.col(f"_o_{m}") for m in METRICS}}))
+    per_metric = F.explode(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(f"_o_{m}").isNull().alias("gap"),
+                 F.col(f"_clean_{m}").alias("c"), F.col(m).alias("p"))
+        for m in METRICS])).alias("x")
+    long = both.select("series_id", per_metric).select("series_id", "x.*").where("gap")
+    diff = F.abs(F.col("c") - F.col("p"))
+    return long.groupBy("series_id", "metric").agg(
+        F.count(F.lit(1)).alias("gaps"),
+        F.count("c").alias("filled_running"),
+        F.count("p").alias("filled_prev2"),
+        F.avg(diff).alias("mean_abs_diff"),
+        F.max(diff).alias("max_abs_diff"))

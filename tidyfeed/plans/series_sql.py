@@ -289,3 +289,24 @@ LOAD_VOLUME_HOURLY_SQL = """
 SELECT b.provider, date_trunc('hour', r.loaded_at) AS hour, COUNT(*) AS rows,
        COUNT(DISTINCT r.batch_id) AS batches
 FROM readings r LEFT JOIN reading_batches b USING (batch_id) GROUP BY 1, 2"""
+
+FILL_RULE_COMPARISON_SQL = f"""WITH {CLEAN_CTE},
+prev AS (
+  SELECT *, {", ".join(
+      f"last_value({m} IGNORE NULLS) OVER b AS p1_{m}, "
+      f"nth_value({m}, 2 IGNORE NULLS) OVER (PARTITION BY series_id ORDER BY obs_time DESC ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS p2_{m}"
+      for m in METRICS)}
+  FROM cur
+  WINDOW b AS (PARTITION BY series_id ORDER BY obs_time ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+j AS (
+  SELECT p.*, {", ".join(f"c.{m} AS c_{m}" for m in METRICS)}
+  FROM prev p JOIN clean c USING (series_id, obs_time)
+)
+{" UNION ALL ".join(
+    f"SELECT series_id, '{m}' AS metric, COUNT(*) AS gaps, COUNT(c_{m}) AS filled_running, "
+    f"COUNT(CASE WHEN p2_{m} IS NOT NULL THEN (p1_{m} + p2_{m}) / 2 ELSE p1_{m} END) AS filled_prev2, "
+    f"AVG(abs(c_{m} - CASE WHEN p2_{m} IS NOT NULL THEN (p1_{m} + p2_{m}) / 2 ELSE p1_{m} END)) AS mean_abs_diff, "
+    f"MAX(abs(c_{m} - CASE WHEN p2_{m} IS NOT NULL THEN (p1_{m} + p2_{m}) / 2 ELSE p1_{m} END)) AS max_abs_diff "
+    f"FROM j WHERE {m} IS NULL GROUP BY series_id"
+    for m in METRICS)}"""
