@@ -37,6 +37,10 @@ CASES = [
     ("readings_with_period_means", S.readings_with_period_means, Q.READINGS_WITH_PERIOD_MEANS_SQL,
      ["series_id", "obs_time"]),
     ("fill_rule_comparison", S.fill_rule_comparison, Q.FILL_RULE_COMPARISON_SQL, ["series_id", "metric"]),
+    ("series_coverage", S.series_coverage, Q.SERIES_COVERAGE_SQL, ["series_id"]),
+    ("missing_periods", S.missing_periods, Q.MISSING_PERIODS_SQL, ["series_id", "month"]),
+    ("intraday_daily_summary", S.intraday_daily_summary, Q.INTRADAY_DAILY_SUMMARY_SQL, ["series_id", "day"]),
+    ("trend_fit_per_series", S.trend_fit_per_series, Q.TREND_FIT_PER_SERIES_SQL, ["series_id"]),
     ("rolling_five_year_means", S.rolling_five_year_means, Q.ROLLING_FIVE_YEAR_MEANS_SQL,
      ["series_id", "obs_time"]),
 ]
