@@ -119,10 +119,11 @@ def trailing_totals(df: DataFrame, values: Mapping[str, Column], start: Column,
 
     Totals are differences of inclusive running totals: R(own row) - R(start), where R(start)
     is the running total at the latest row at or before ``start``. That as-of lookup runs
-    without a per-series window over rows: each row sends a probe to the bucket holding
-    ``start``, probes and rows of a bucket meet in one (series, bucket) window, and probes
-    whose bucket has no earlier row take the total of all earlier buckets from the small
-    bucket table. Pass DECIMAL values so the differences are exact.
+    without a per-series window over rows: each row becomes a probe, carrying itself, sent to
+    the bucket holding ``start``; probes and rows of a bucket meet in one (series, bucket)
+    window, and probes whose bucket has no earlier row take the total of all earlier buckets
+    from the small bucket table. The output rows are the probes, so rows are never joined
+    back. Pass DECIMAL values so the differences are exact.
     """
     from tidyfeed.operators.readings import time_bucket
 
@@ -130,36 +131,36 @@ def trailing_totals(df: DataFrame, values: Mapping[str, Column], start: Column,
     keys = [*by, BUCKET]
     names = list(values)
     run = running_sums(df.withColumn("_start", start), values, by, order, serial="_serial")
+    own = [c for c in run.columns if c not in (BUCKET, "_start")]
     tot = F.struct(F.col("_serial").alias("n"), *[F.col(n).alias(n) for n in names])
-
-    # Probes: one per row, addressed to the bucket that holds its window start.
-    probes = run.select(*by, F.col(order).alias("_row_t"), F.col("_start").alias("_k"),
-                        time_bucket(F.col("_start")).alias(BUCKET))
-    data = run.select(*keys, F.col(order).alias("_k"), tot.alias("_tot"))
-    both = (data.withColumn("_probe", F.lit(1)).withColumn("_row_t", F.lit(None).cast(run.schema[order].dataType))
-            .unionByName(probes.withColumn("_probe", F.lit(2)).withColumn("_tot", F.lit(None).cast(data.schema["_tot"].dataType))))
+    tot_type = run.select(tot.alias("t")).schema["t"].dataType
+    row_type = run.select(F.struct(*own).alias("r")).schema["r"].dataType
+
+    data = run.select(*keys, F.col(order).alias("_k"), F.lit(1).alias("_probe"),
+                      tot.alias("_tot"), F.lit(None).cast(row_type).alias("_row"))
+    probes = run.select(*by, time_bucket(F.col("_start")).alias(BUCKET), F.col("_start").alias("_k"),
+                        F.lit(2).alias("_probe"), F.lit(None).cast(tot_type).alias("_tot"),
+                        F.struct(*own).alias("_row"))
     w = Window.partitionBy(*keys).orderBy("_k", "_probe").rowsBetween(Window.unboundedPreceding, 0)
-    in_bucket = (both.withColumn("_hit", F.last("_tot", ignorenulls=True).over(w))
+    in_bucket = (data.unionByName(probes)
+                 .withColumn("_hit", F.last("_tot", ignorenulls=True).over(w))
                  .where(F.col("_probe") == 2)
-                 .select(*by, "_row_t", BUCKET, "_hit"))
+                 .select(*keys, "_row", "_hit"))
 
     # Totals through the end of every bucket, looked up for the probes' buckets.
-    ends = data.groupBy(*keys).agg(F.max_by("_tot", "_k").alias("_end"))
-    asked = probes.select(*keys).distinct()
+    ends = run.groupBy(*keys).agg(F.max_by(tot, F.col(order)).alias("_end"))
+    asked = run.select(*by, time_bucket(F.col("_start")).alias(BUCKET)).distinct()
     bw = Window.partitionBy(*by).orderBy(BUCKET, "_probe").rowsBetween(Window.unboundedPreceding, -1)
     before = (ends.withColumn("_probe", F.lit(2))
               .unionByName(asked.withColumn("_probe", F.lit(1))
-                           .withColumn("_end", F.lit(None).cast(ends.schema["_end"].dataType)))
+                           .withColumn("_end", F.lit(None).cast(tot_type)))
               .withColumn("_prior", F.last("_end", ignorenulls=True).over(bw))
               .where(F.col("_probe") == 1)
               .select(*keys, "_prior"))
 
-    at_start = (in_bucket.join(before, keys, "left")
-                .select(*by, F.col("_row_t").alias(order),
-                        F.coalesce(F.col("_hit"), F.col("_prior")).alias("_s")))
-    joined = run.join(at_start, [*by, order], "left")
-    out = joined.withColumns({
-        count: F.col("_serial") - F.coalesce(F.col("_s.n"), F.lit(0)),
-        **{n: F.col(n) - F.coalesce(F.col(f"_s.{n}"), F.lit(0)) for n in names},
-    })
-    return out.drop("_s", "_serial", "_start")
+    at_start = in_bucket.join(before, keys, "left").select(
+        "_row", F.coalesce(F.col("_hit"), F.col("_prior")).alias("_s"))
+    return at_start.select(
+        *[F.col(f"_row.{c}").alias(c) for c in own if c != "_serial" and c not in names],
+        (F.col("_row._serial") - F.coalesce(F.col("_s.n"), F.lit(0))).alias(count),
+        *[(F.col(f"_row.{n}") - F.coalesce(F.col(f"_s.{n}"), F.lit(0))).alias(n) for n in names])
