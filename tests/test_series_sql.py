@@ -24,6 +24,7 @@ CASES = [
     ("running_metric_sums", S.running_metric_sums, Q.RUNNING_METRIC_SUMS_SQL,
      ["series_id", "obs_time"]),
     ("fill_pe10_constant", S.fill_pe10_constant, Q.FILL_PE10_CONSTANT_SQL, ["series_id", "obs_time"]),
+    ("fill_prev2_recursive", S.fill_prev2_recursive, Q.FILL_PREV2_RECURSIVE_SQL, ["series_id", "obs_time"]),
     ("clean_series_prev2", S.clean_series_prev2, Q.CLEAN_SERIES_PREV2_SQL, ["series_id", "obs_time"]),
     ("rejected_readings", S.rejected_readings, Q.REJECTED_READINGS_SQL, None),
     ("reading_revisions", S.reading_revisions, Q.READING_REVISIONS_SQL,

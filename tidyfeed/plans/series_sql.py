@@ -310,3 +310,16 @@ j AS (
     f"MAX(abs(c_{m} - CASE WHEN p2_{m} IS NOT NULL THEN (p1_{m} + p2_{m}) / 2 ELSE p1_{m} END)) AS max_abs_diff "
     f"FROM j WHERE {m} IS NULL GROUP BY series_id"
     for m in METRICS)}"""
+
+FILL_PREV2_RECURSIVE_SQL = f"""WITH RECURSIVE {CURRENT_CTE},
+num AS (SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY obs_time) AS i FROM cur),
+r AS (
+  SELECT series_id, i, obs_time, {", ".join(f"{m} AS x_{m}, CAST(NULL AS DOUBLE) AS y_{m}" for m in METRICS)}
+  FROM num WHERE i = 1
+  UNION ALL
+  SELECT n.series_id, n.i, n.obs_time, {", ".join(
+      f"COALESCE(n.{m}, CASE WHEN r.x_{m} IS NOT NULL AND r.y_{m} IS NOT NULL THEN (r.x_{m} + r.y_{m}) / 2 "
+      f"ELSE r.x_{m} END) AS x_{m}, r.x_{m} AS y_{m}" for m in METRICS)}
+  FROM r JOIN num n ON n.series_id = r.series_id AND n.i = r.i + 1
+)
+SELECT series_id, obs_time, {", ".join(f"x_{m} AS {m}" for m in METRICS)} FROM r"""
