@@ -30,10 +30,16 @@ from tidyfeed.functions.text import digits_only, starts_upper
 MARK_LOW, MARK_HIGH = 1, 100
 
 
+def gate_files(frame: DataFrame, verdicts: DataFrame, passed: bool = True) -> DataFrame:
+    """Keep the rows of files that passed (a left-semi join on file id), or with
+    ``passed=False`` those of rejected files (left-anti)."""
+    ok = verdicts.where(F.col("passed")).select("file_id")
+    return frame.join(ok, "file_id", "left_semi" if passed else "left_anti")
+
+
 def body_records(records: DataFrame, profiles: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Records of passed files with header_pos < pos < footer_pos: file_id, pos, cells, width."""
-    passed = verdicts.where(F.col("passed")).select("file_id")
-    bounds = profiles.select("file_id", "header_pos", "footer_pos").join(passed, "file_id", "left_semi")
+    bounds = gate_files(profiles.select("file_id", "header_pos", "footer_pos"), verdicts)
     body = records.join(bounds, "file_id").where(
         (F.col("pos") > F.col("header_pos")) & (F.col("pos") < F.col("footer_pos")))
     return body.select("file_id", "pos", "cells", "width")

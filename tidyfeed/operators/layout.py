@@ -106,38 +106,54 @@ def expected_value(key_col: str = "key"):
     return expr
 
 
+def check_structure(files_with_contract: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per file: the four measures equal the contract values read as integers (``05`` is 5);
+    a missing or non-integer contract value fails."""
+    fc = files_with_contract.select("file_id", *CONTRACT_KEYS)
+    p = profiles.select("file_id", "header_pos", "footer_pos", "n_columns", "n_records")
+    ok = ((F.col("header_pos") == parse_int_text("header_record_position"))
+          & (F.col("footer_pos") == parse_int_text("footer_record_position"))
+          & (F.col("n_columns") == parse_int_text("no_of_columns"))
+          & (F.col("n_records") == parse_int_text("no_of_records")))
+    return fc.join(p, "file_id", "left").select(
+        "file_id", F.coalesce(ok, F.lit(False)).alias("structure_ok"), "footer_pos")
+
+
+def check_preamble(files_with_contract: DataFrame, preambles: DataFrame) -> DataFrame:
+    """Per file: the stated keys are exactly the contract keys present (in preamble spelling)
+    and each stated value equals the contract text; compared as text, in any order."""
+    fc = files_with_contract.select("file_id", *CONTRACT_KEYS)
+    n_expected = sum(F.col(k).isNotNull().cast("int") for k in CONTRACT_KEYS)
+    stated = preambles.join(fc, "file_id").groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("_keys"),
+        F.count_if(F.col("value") == expected_value()).alias("_matches"))
+    keys = F.coalesce(F.col("_keys"), F.lit(0))
+    matches = F.coalesce(F.col("_matches"), F.lit(0))
+    return fc.join(stated, "file_id", "left").select(
+        "file_id", F.coalesce((keys == n_expected) & (matches == n_expected), F.lit(False))
+        .alias("preamble_ok"))
+
+
 def feed_verdicts(files_with_contract: DataFrame, profiles: DataFrame, preambles: DataFrame,
                   status: DataFrame) -> DataFrame:
     """Structure and preamble checks of every file against its contract, and a reason.
 
-    structure_ok: the four measures equal the contract values read as integers.
-    preamble_ok: the stated keys are exactly the contract keys present (in preamble spelling)
-    and each stated value equals the contract text.
+    The reason is the first that applies of no_contract, too_short (under 5 records),
+    bad_preamble (an unpaired preamble cell), structure_mismatch and preamble_mismatch; for
+    the first three both checks are reported false.
     """
-    fc = files_with_contract.select("file_id", "feed_name", "contract_id", *CONTRACT_KEYS)
-    n_expected = sum(F.col(k).isNotNull().cast("int") for k in CONTRACT_KEYS)
-    stated = preambles.join(fc.select("file_id", *CONTRACT_KEYS), "file_id").groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("_keys"),
-        F.count_if(F.col("value") == expected_value()).alias("_matches"))
-    v = (fc.join(profiles.drop("contract_id"), "file_id", "left")
-         .join(stated, "file_id", "left")
+    v = (files_with_contract.select("file_id", "feed_name", "contract_id")
+         .join(check_structure(files_with_contract, profiles), "file_id", "left")
+         .join(check_preamble(files_with_contract, preambles), "file_id", "left")
          .join(status, "file_id", "left"))
-
-    structure = (
-        (F.col("header_pos") == parse_int_text("header_record_position"))
-        & (F.col("footer_pos") == parse_int_text("footer_record_position"))
-        & (F.col("n_columns") == parse_int_text("no_of_columns"))
-        & (F.col("n_records") == parse_int_text("no_of_records")))
-    keys = F.coalesce(F.col("_keys"), F.lit(0))
-    matches = F.coalesce(F.col("_matches"), F.lit(0))
-    preamble = (keys == n_expected) & (matches == n_expected)
     no_contract = F.col("contract_id").isNull()
     too_short = F.coalesce(F.col("footer_pos"), F.lit(0)) < 5
     bad = F.coalesce(F.col("bad"), F.lit(False))
     blocked = no_contract | too_short | bad
-    structure_ok = ~blocked & F.coalesce(structure, F.lit(False))
-    preamble_ok = ~blocked & F.coalesce(preamble, F.lit(False))
-    judged = v.withColumns({"structure_ok": structure_ok, "preamble_ok": preamble_ok})
+    judged = v.withColumns({
+        "structure_ok": ~blocked & F.coalesce(F.col("structure_ok"), F.lit(False)),
+        "preamble_ok": ~blocked & F.coalesce(F.col("preamble_ok"), F.lit(False)),
+    })
     reason = (F.when(no_contract, "no_contract").when(too_short, "too_short")
               .when(bad, "bad_preamble").when(~F.col("structure_ok"), "structure_mismatch")
               .when(~F.col("preamble_ok"), "preamble_mismatch"))
