@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 
 from pyspark.sql import SparkSession
@@ -23,3 +24,16 @@ def readings_frame(spark: SparkSession, rows: list[dict]):
             r.get("loaded_at", dt.datetime(2024, 1, 1)),
         ))
     return spark.createDataFrame(out, READINGS_SCHEMA)
+
+
+@contextlib.contextmanager
+def settings(spark: SparkSession, **conf):
+    """Set session settings for the duration of a block, then restore them."""
+    old = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)

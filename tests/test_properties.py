@@ -2,30 +2,17 @@
 
 from __future__ import annotations
 
-import contextlib
-
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tests.conftest import data_dir
+from tests.helpers import settings
 from tidyfeed.plans import feeds as Fd
 from tidyfeed.plans import series as S
 from tidyfeed.sources.tables import read_table
 
 
-@contextlib.contextmanager
-def settings(spark, **conf):
-    old = {k: spark.conf.get(k) for k in conf}
-    for k, v in conf.items():
-        spark.conf.set(k, v)
-    try:
-        yield
-    finally:
-        for k, v in old.items():
-            spark.conf.set(k, v)
-
-
 VARIANTS = [
     {"spark.sql.ansi.enabled": "false"},
     {"spark.sql.shuffle.partitions": "13"},
