@@ -284,3 +284,30 @@ def fill_rule_comparison(spark: SparkSession, base: str) -> DataFrame:
         F.count("p").alias("filled_prev2"),
         F.avg(diff).alias("mean_abs_diff"),
         F.max(diff).alias("max_abs_diff"))
+
+
+def clean_series_run(spark: SparkSession, base: str) -> DataFrame:
+    """Run the cleaning job into a fresh folder under the shared folder (quarantine beside
+    it) and return the cleaned series as read back from the written CSV."""
+    work = run_dir(spark, "clean-series")
+    clean_series_job(spark, base, f"{work}/cleaned", quarantine=f"{work}/quarantine")
+    return read_cleaned_csv(spark, f"{work}/cleaned")
+
+
+def five_year_report_run(spark: SparkSession, base: str) -> DataFrame:
+    """Run cleaning then averaging through their written CSV folders; return the report as
+    read back from its CSV folder."""
+    work = run_dir(spark, "five-year-report")
+    clean_series_job(spark, base, f"{work}/cleaned")
+    five_year_report_job(spark, f"{work}/cleaned", f"{work}/report")
+    report = csv_scan(spark, f"{work}/report")
+    return report.select(F.col("series_id").cast("bigint"), F.col("year").cast("bigint"),
+                         *[F.col(c).try_cast("double").alias(c) for c in report.columns[2:]])
+
+
+def chart_feed_run(spark: SparkSession, base: str) -> DataFrame:
+    """Write the chart feed as JSON lines into a fresh folder and return what was written."""
+    work = run_dir(spark, "chart-feed")
+    chart_feed_job(spark, base, f"{work}/chart", fmt="json")
+    return spark.read.schema("series_id bigint, year bigint, series string, value double").json(
+        f"{work}/chart")
