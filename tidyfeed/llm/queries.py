@@ -5,10 +5,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidyfeed.llm.decontamination import find_leaks
 from tidyfeed.llm.licenses import scan_licenses
+from tidyfeed.llm.line_dedup import remove_repeated_lines
 from tidyfeed.llm.packing import pack_documents
 from tidyfeed.llm.quality import score_quality
+from tidyfeed.llm.shingle_join import near_duplicates
 from tidyfeed.llm.token_counts import count_tokens
 from tidyfeed.llm.url_rules import judge_urls
 from tidyfeed.llm.vector_search import top_vectors
@@ -60,3 +64,27 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Verdict of the address rules for every page."""
     return judge_urls(table(spark, base, "pages"), URL_RULES)
+
+
+def line_deduplicated(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the line runs that stood earlier in the corpus."""
+    return remove_repeated_lines(table(spark, base, "documents"))
+
+
+def question_and_answer(items: DataFrame) -> DataFrame:
+    """Test items as (item_id, question, answer): the last sentence is the answer."""
+    parts = r"(?s)\A(.*[.!?])\s+(\S.*?)\s*\z"
+    split = F.col("text").rlike(parts)
+    return items.select(
+        "item_id", F.when(split, F.regexp_extract("text", parts, 1)).otherwise(F.col("text")).alias("question"),
+        F.when(split, F.regexp_extract("text", parts, 2)).alias("answer"))
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Every benchmark item that stands in a document."""
+    return find_leaks(table(spark, base, "documents"), question_and_answer(table(spark, base, "benchmark")))
+
+
+def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents with nearly the same text."""
+    return near_duplicates(table(spark, base, "documents"))
