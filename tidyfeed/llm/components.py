@@ -30,10 +30,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     links costs one partial minimum per task. The links end in a table of their own.
     """
     links = stored(links.where("u != v").distinct(), "links")
-    state = None
     while True:
         links = stored(_stars(_stars(links, True), False), "links")
-        found = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if found == state:
-            return links
-        state = found
+        centres = links.select(F.col("v").alias("u")).distinct().withColumn("n", F.lit(1))
+        tied = links.groupBy("u").agg(F.count("*").alias("n"))
+        if centres.unionByName(tied).groupBy("u").agg(F.sum("n").alias("n")).where("n > 1").isEmpty():
+            return links  # every node is either a centre or tied to a single one

@@ -159,6 +159,13 @@ def fit_quality(labelled: DataFrame, n_features: int = 160, ridge: float = 1e-3,
     return model
 
 
+def _labelled(table: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, x, y) of the documents whose labels may be learned."""
+    known = (labels.where(F.col("quality").isNotNull()).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+             .agg(F.avg("quality").cast("double").alias("y")))
+    return stored(table.where("fold != 0").join(known, "doc_id").select("doc_id", "x", "y"), "labelled-statistics")
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """Quality score of every document, learned from ``labels`` (doc_id, quality 0 or 1).
 
@@ -170,10 +177,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) ->
     score is 0.5. Repeated rows and null ids are kept.
     """
     table = stored(statistics(docs.select("doc_id", "text")), "text-statistics")
-    known = (labels.where(F.col("quality").isNotNull()).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
-             .agg(F.avg("quality").cast("double").alias("y")))
-    learned = stored(table.where("fold != 0").join(known, "doc_id").select("doc_id", "x", "y"), "labelled-statistics")
-    model = fit_quality(learned)
+    model = fit_quality(_labelled(table, labels))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,3 +191,21 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) ->
                  pa.array((scores >= threshold).astype("int32"))], ["doc_id", "held_out", "score", "predicted"])
 
     return map_batches(table, score, "doc_id long, held_out boolean, score double, predicted int")
+
+
+def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` that score ``threshold`` or more; all columns stay.
+
+    The model is the one of ``score_quality``; without any label every row stays.
+    """
+    model = fit_quality(_labelled(statistics(docs), labels))
+    at = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows and model is not None:
+                x = np.array([text_statistics(raw) for raw in text_bytes(batch.column(at))])
+                batch = batch.filter(pa.array(model.score(x) >= threshold))
+            yield batch
+
+    return map_batches(docs, keep, docs.schema)

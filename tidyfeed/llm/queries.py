@@ -11,6 +11,7 @@ from tidyfeed.llm.decontamination import find_leaks
 from tidyfeed.llm.licenses import scan_licenses
 from tidyfeed.llm.line_dedup import remove_repeated_lines
 from tidyfeed.llm.packing import pack_documents
+from tidyfeed.llm.passages import repeated_passages
 from tidyfeed.llm.quality import score_quality
 from tidyfeed.llm.shingle_join import near_duplicates
 from tidyfeed.llm.token_counts import count_tokens
@@ -88,3 +89,8 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents with nearly the same text."""
     return near_duplicates(table(spark, base, "documents"))
+
+
+def copied_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Passages of 50 words and more that stood in an earlier document."""
+    return repeated_passages(table(spark, base, "documents"))

@@ -22,7 +22,8 @@ from tidyfeed.llm.tasks import map_batches
 from tidyfeed.llm.texts import mix, text_bytes, window_hashes, word_hashes
 
 CELLS = 1 << 17
-MOST_NEEDED = 6
+MARKS = 1 << 20
+MOST_EXTRA = 6
 
 
 def shingles(raw: bytes, width: int) -> np.ndarray:
@@ -30,6 +31,15 @@ def shingles(raw: bytes, width: int) -> np.ndarray:
     return np.unique(window_hashes(word_hashes(raw.lower()), width))
 
 
+def least_needed(n: int, percent: int) -> int:
+    """Shared prefix members that a set of ``n`` asks of a partner at least; grows with ``n``.
+
+    About a third of the partners met by chance drop out with every further member asked for. It is
+    worth asking for one more as long as that saves comparing more members than it adds to the prefix.
+    """
+    return min(-(-n * percent // 100), max(1, int(2.8 * np.log(0.18 * n))))
+
+
 class Order:
     """The common order of all members, from counts of members by sketch cell."""
 
@@ -45,13 +55,13 @@ class Order:
         keys = (self.level[cells] << np.uint64(58)) | (members >> np.uint64(6))
         order = np.argsort(keys)
         n = len(members)
-        shortest = n - -(-n * self.percent // 100) + 1
-        crowd = np.cumsum(self.crowd[cells[order[: shortest + MOST_NEEDED - 1]]])
-        # Longer prefixes meet more lists but leave fewer pairs to compare.
-        ends = [min(n, shortest + k) for k in range(min(MOST_NEEDED, n - shortest + 1))]
-        costs = [crowd[end - 1] * (1 + 10 / (k + 1)) for k, end in enumerate(ends)]
-        needed = int(np.argmin(costs))
-        return keys[order], ends[needed], needed + 1
+        shortest = n - -(-n * self.percent // 100)
+        least = least_needed(n, self.percent)
+        crowd = np.cumsum(self.crowd[cells[order[: shortest + least + MOST_EXTRA]]])
+        # In crowded lists, longer prefixes meet more entries but leave fewer pairs to compare.
+        choices = range(least, min(least + MOST_EXTRA, n - shortest) + 1)
+        needed = min(choices, key=lambda k: (crowd[shortest + k - 1] * (1 + 10 / k), k))
+        return keys[order], shortest + needed, needed
 
 
 def member_counts(docs: DataFrame, width: int) -> np.ndarray:
@@ -84,35 +94,48 @@ def _kind(members: np.ndarray) -> int:
 
 
 def _prefixes(docs: DataFrame, order, width: int) -> DataFrame:
-    """(doc_id, n, kind, prefix): set size, hash of the whole set, and its prefix."""
+    """(doc_id, n, kind, least, prefix): set size, hash of the whole set, members that any partner
+    must share, and the prefix."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, kinds, prefixes = [], [], []
+            sizes, kinds, least, prefixes = [], [], [], []
             for raw in text_bytes(batch.column(1)):
                 members = shingles(raw, width)
                 sizes.append(len(members))
                 if len(members):
                     keys, end, _ = order.value.arrange(members)
                     kinds.append(_kind(members))
+                    least.append(least_needed(-(-len(members) * order.value.percent // 100), order.value.percent))
                     prefixes.append(keys[:end].view(np.int64))
                 else:
                     kinds.append(None)
+                    least.append(None)
                     prefixes.append(None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(kinds, pa.int64()),
-                 pa.array(prefixes, pa.list_(pa.int64()))], ["doc_id", "n", "kind", "prefix"])
+                 pa.array(least, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
+                ["doc_id", "n", "kind", "least", "prefix"])
 
-    return map_batches(docs, compute, "doc_id long, n long, kind long, prefix array<long>")
+    return map_batches(docs, compute, "doc_id long, n long, kind long, least long, prefix array<long>")
 
 
-def _whole_sets(docs: DataFrame, order, width: int) -> DataFrame:
-    """(kind, members, end, needed): sets in order, as 32-bit parts of their members."""
+def _whole_sets(docs: DataFrame, wanted: DataFrame, order, width: int) -> DataFrame:
+    """(kind, members, end, needed) for ``wanted`` (kind, doc_id): sets in order, as 32-bit parts.
+
+    A table of marks, of a fixed size, tells most unwanted documents before anything is moved; the
+    join sorts out the rest.
+    """
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+    marks = np.zeros(MARKS, dtype=bool)
+    marks[wanted.select(mark.alias("mark")).distinct().toPandas()["mark"]] = True
+    marks = docs.sparkSession.sparkContext.broadcast(marks)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for raw in text_bytes(batch.column(0)):
+            batch = batch.filter(pa.array(marks.value[batch.column(0).to_numpy()]))
+            for raw in text_bytes(batch.column(1)):
                 members = shingles(raw, width)
                 if len(members):
                     keys, end, needed = order.value.arrange(members)
@@ -122,7 +145,9 @@ def _whole_sets(docs: DataFrame, order, width: int) -> DataFrame:
                 [pa.array(kinds, pa.int64()), pa.array(members, pa.binary()), pa.array(ends, pa.int32()),
                  pa.array(needs, pa.int32())], ["kind", "members", "end", "needed"])
 
-    return map_batches(docs, compute, "kind long, members binary, end int, needed int")
+    return (map_batches(docs.select(mark.alias("mark"), "text"), compute,
+                        "kind long, members binary, end int, needed int")
+            .join(wanted.select("kind"), "kind", "left_semi").dropDuplicates(["kind"]))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -149,7 +174,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _link_classes(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
-    """Components of similar classes. ``shared``: (member, kind, n, rank), the prefix join's lists.
+    """Components of similar classes. ``shared``: (member, kind, n, at, rank), the prefix join's
+    lists; ``at`` is the member's place in the ordered set.
 
     Each pass compares some of the first entries of every list with all later ones, then merges what
     is linked. Entries of one component need no further comparison, so a list of near copies is done
@@ -170,10 +196,13 @@ def _link_classes(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         if active.isEmpty():
             return stars
         first = active.where(F.col("rank").between(low, high - 1)).select(
-            "member", F.col("kind").alias("u"), F.col("n").alias("u_n"), F.col("rank").alias("u_rank"),
-            F.col("part").alias("u_part"))
+            "member", F.col("kind").alias("u"), F.col("n").alias("u_n"), F.col("at").alias("u_at"),
+            F.col("rank").alias("u_rank"), F.col("part").alias("u_part"))
+        # Shared members stand in the same order in both sets, so none but those from the first
+        # shared one on can be common: enough must be left there.
         pairs = (first.join(active, "member").where(
-            f"rank > u_rank and part != u_part and 100 * least(n, u_n) >= {percent} * greatest(n, u_n)")
+            f"rank > u_rank and part != u_part and "
+            f"(100 + {percent}) * least(n - at, u_n - u_at) >= {percent} * (n + u_n)")
             .select("u", F.col("kind").alias("v")).distinct())
         if tested is not None:
             pairs = pairs.join(tested, ["u", "v"], "left_anti")
@@ -182,7 +211,7 @@ def _link_classes(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         links = found if links is None else stars.unionByName(found)
         stars = connected_components(links)
         tested = pairs if tested is None else tested.unionByName(pairs)
-        low, high = high, 4 * high + 1
+        low, high = high, 16 * high
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -200,21 +229,19 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     order = docs.sparkSession.sparkContext.broadcast(Order(member_counts(texts, width), percent))
     table = stored(_prefixes(texts, order, width), "prefixes")
-    lists = table.select(F.explode("prefix").alias("member"), "kind", "n")
+    lists = table.select(F.posexplode("prefix").alias("at", "member"), "kind", "n", "least")
     same = Window.partitionBy("member")
-    met = (lists.withColumn("a", F.min("kind").over(same)).withColumn("b", F.max("kind").over(same))
-           .where("a != b").select("member", "kind", "n").distinct())
-    met = stored(met, "shared-members")
+    met = stored(lists.withColumn("a", F.min("kind").over(same)).withColumn("b", F.max("kind").over(same))
+                 .where("a != b").select("member", "kind", "n", "at", "least").distinct(), "shared-members")
     # Classes that share most members come first: they link most of a list at once.
-    degree = met.groupBy("kind").agg(F.count("*").alias("degree"))
+    degree = stored(met.groupBy("kind", "least").agg(F.count("*").alias("degree")).where("degree >= least")
+                    .select("kind", "degree"), "candidates")
     ranked = Window.partitionBy("member").orderBy(F.desc("degree"), "kind")
-    shared = stored(met.join(degree, "kind").withColumn("rank", F.row_number().over(ranked) - 1).drop("degree"),
-                    "ranked-lists")
-    one_each = (table.join(degree.select("kind"), "kind", "left_semi")
-                .groupBy("kind").agg(F.min("doc_id").alias("doc_id")))
-    chosen = texts.join(one_each.select(F.col("doc_id").alias("chosen")).distinct(),
-                        F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi").select("text")
-    sets = stored(_whole_sets(chosen, order, width).dropDuplicates(["kind"]), "whole-sets")
+    shared = stored(met.join(degree, "kind").select(
+        "member", "kind", "n", "at", (F.row_number().over(ranked) - 1).alias("rank")), "ranked-lists")
+    wanted = stored(table.join(degree, "kind", "left_semi").groupBy("kind").agg(F.min("doc_id").alias("doc_id")),
+                    "wanted-sets")
+    sets = stored(_whole_sets(texts, wanted, order, width), "whole-sets")
     stars = _link_classes(shared, sets, percent)
     placed = table.select("doc_id", "n", "kind")
     if stars is not None:
