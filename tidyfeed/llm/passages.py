@@ -35,6 +35,10 @@ def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     width = min(SEED_WINDOW, len(runs))
     least = np.lib.stride_tricks.sliding_window_view(runs, width).argmin(axis=1)
     places = np.unique(least + np.arange(len(least)))
+    # Where a word repeats on and on, equal runs follow each other: one in each window will do.
+    first = np.r_[True, (np.diff(places) > 1) | (runs[places][1:] != runs[places][:-1])]
+    since = np.arange(len(places)) - np.maximum.accumulate(np.where(first, np.arange(len(places)), 0))
+    places = places[since % SEED_WINDOW == 0]
     return runs[places], places
 
 
