@@ -10,7 +10,7 @@ from tidyfeed.functions.text import (
     parse_int_text,
     parse_number,
     parse_obs_time,
-    quote_count,
+    leaves_cell_open,
     starts_upper,
 )
 from tidyfeed.functions.messages import finding_message
@@ -26,6 +26,6 @@ __all__ = [
     "parse_int_text",
     "parse_number",
     "parse_obs_time",
-    "quote_count",
+    "leaves_cell_open",
     "starts_upper",
 ]

@@ -10,15 +10,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An observation date: YYYY-MM-DD, optionally a space or T and HH:MM:SS.
-OBS_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+OBS_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 # A metric number: optional sign, ASCII digits, optionally a point and more digits.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 # A base-10 integer as a contract states it.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"\A[+-]?[0-9]+\z"
 # A cell of ASCII digits only: no sign, point, space or other scripts' digits.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"\A[0-9]+\z"
 # One CSV cell followed by its comma: a quoted cell (doubled quotes inside) or plain text.
-CSV_CELL_PATTERN = r'("(?:[^"]|"")*"|[^,]*),'
+# Possessive repeats keep long cells from deepening the regex engine's stack.
+CSV_CELL_PATTERN = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# A line whose last cell starts with a quote that the line does not close.
+OPEN_CELL_PATTERN = (r'\A(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+)?+,)*+"(?:[^"]++|"")*+\z')
 
 
 def _col(c: Column | str) -> Column:
@@ -68,10 +71,13 @@ def starts_upper(c: Column | str) -> Column:
     return F.coalesce(_col(c).rlike(r"^\p{Lu}"), F.lit(False))
 
 
-def quote_count(c: Column | str) -> Column:
-    """Number of double-quote characters in a line."""
-    c = _col(c)
-    return F.length(c) - F.length(F.replace(c, F.lit('"'), F.lit("")))
+def leaves_cell_open(line: Column | str, inside: bool) -> Column:
+    """True when a quoted cell is still open at the end of a line that began ``inside`` one or not.
+
+    Only a quote at the start of a cell opens it; quotes further on in plain text do nothing.
+    """
+    text = F.concat(F.lit('"'), _col(line)) if inside else _col(line)
+    return text.rlike(OPEN_CELL_PATTERN)
 
 
 def nonempty_count(cells: Column | str) -> Column:

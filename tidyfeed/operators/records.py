@@ -1,8 +1,8 @@
 """CSV records rebuilt from the physical lines of delivered files.
 
 Files land as one row per physical line. A quoted cell may hold a line break, so a record
-can span lines: a line continues the previous record while the quotes seen so far in the
-file are unbalanced. Everything is keyed by file: one hash partitioning by ``file_id``
+can span lines: a line continues the previous record while a quoted cell is open. Each line
+either settles that state or keeps or flips it, so windows can follow it through a file. Everything is keyed by file: one hash partitioning by ``file_id``
 serves the de-duplication, the line window and the record assembly, so the lines shuffle
 once. A file is bounded by what one sender wrote; a feed that sends many files spreads over
 many tasks.
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidyfeed.functions.text import csv_cells, nonempty_count, quote_count
+from tidyfeed.functions.text import csv_cells, leaves_cell_open, nonempty_count
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -26,12 +26,17 @@ def file_records(lines: DataFrame) -> DataFrame:
 
     A blank line is a record with no cells; files without lines give no rows.
     """
-    uniq = distinct_lines(lines).select("file_id", "line_no", "line",
-                                        quote_count("line").alias("_q"))
+    closed, opened = leaves_cell_open("line", False), leaves_cell_open("line", True)
+    uniq = distinct_lines(lines).select("file_id", "line_no", "line", closed.alias("_closed"), opened.alias("_opened"))
     w = Window.partitionBy("file_id").orderBy("line_no")
-    quotes_before = F.coalesce(
-        F.sum("_q").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = uniq.withColumn("_start", (quotes_before % 2 == 0).cast("int"))
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    # Open before a line: as the last settling line left it, flipped by each flipping line since.
+    flips = F.sum((F.col("_closed") & ~F.col("_opened")).cast("int"))
+    states = uniq.withColumn("_flips", flips.over(w)).withColumn(
+        "_settled", F.when(F.col("_closed") == F.col("_opened"), F.struct(F.col("_closed").cast("int").alias("open"), "_flips")))
+    last = F.last("_settled", ignorenulls=True).over(earlier)
+    before = F.coalesce(F.lag("_flips").over(w), F.lit(0)) + F.coalesce(last["open"] - last["_flips"], F.lit(0))
+    starts = states.withColumn("_start", (before % 2 == 0).cast("int"))
     numbered = starts.withColumn(
         "pos", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint"))
     records = numbered.groupBy("file_id", "pos").agg(

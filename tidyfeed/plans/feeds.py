@@ -261,27 +261,21 @@ def student_marks_job(spark: SparkSession, base: str, out: str) -> DataFrame:
     return marks
 
 
-def approx_distinct_students(spark: SparkSession, base: str, exact_below: int = 200) -> DataFrame:
-    """Approximate distinct student ids per feed over passed files; exact for small feeds.
+def approx_distinct_students(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct student ids and body records per feed with a passed file.
 
-    HyperLogLog sketches merge partially on the map side, so the feed that sends a third of
-    all files costs one sketch per task. Feeds whose estimate is small are recounted exactly,
-    which is cheap precisely because they are small.
+    Ids are counted exactly at every size: records first collapse to one row per feed and id, which
+    spreads even the largest feed over all tasks.
     """
     run = FeedRun(spark, base)
-    ids = run.body.join(run.feed_names(), "file_id").select(
-        "feed_name", F.try_element_at("cells", F.lit(1)).alias("sid"))
-    approx = ids.groupBy("feed_name").agg(
-        F.approx_count_distinct(F.when(F.col("sid") != "", F.col("sid")), 0.01).alias("approx"),
-        F.count(F.lit(1)).alias("body_rows"))
-    small = approx.where(F.col("approx") < exact_below).select("feed_name")
-    exact = (ids.where(F.col("sid") != "").join(F.broadcast(small), "feed_name", "left_semi")
-             .groupBy("feed_name").agg(F.count_distinct("sid").alias("exact")))
-    return approx.join(exact, "feed_name", "left").select(
-        "feed_name",
-        F.coalesce(F.col("exact"), F.when(F.col("approx") < exact_below, F.lit(0)),
-                   F.col("approx")).cast("bigint").alias("students"),
-        F.col("body_rows").cast("bigint").alias("body_rows"))
+    passed = run.verdicts.where(F.col("passed")).select("feed_name").distinct()
+    ids = run.body.join(run.feed_names(), "file_id").groupBy(
+        "feed_name", F.try_element_at("cells", F.lit(1)).alias("sid")).agg(F.count(F.lit(1)).alias("n"))
+    counted = ids.groupBy("feed_name").agg(F.count(F.when(F.col("sid") != "", 1)).alias("students"),
+                                           F.sum("n").alias("body_rows"))
+    return passed.join(counted, "feed_name", "left").select(
+        "feed_name", F.coalesce("students", F.lit(0)).alias("students"),
+        F.coalesce("body_rows", F.lit(0)).alias("body_rows"))
 
 
 def header_drift(spark: SparkSession, base: str) -> DataFrame:

@@ -179,7 +179,7 @@ def rolling_five_year_means(spark: SparkSession, base: str, years: int = 5) -> D
     cleaned = cleaned_series(spark, base, keep_bucket=True)
     values = {}
     for m in METRICS:
-        values[f"_s_{m}"] = F.col(m).cast("decimal(38,10)")
+        values[f"_s_{m}"] = F.col(m).try_cast("decimal(38,10)")
         values[f"_n_{m}"] = F.col(m).isNotNull().cast("bigint")
     start = F.col("obs_time") - F.make_ym_interval(F.lit(years), F.lit(0))
     tot = scan.trailing_totals(cleaned, values, start)

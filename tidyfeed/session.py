@@ -46,7 +46,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         jdir = sc._jsc.sc().getCheckpointDir()
         path = jdir.get() if jdir.isDefined() else None
-    if not path and sc.master.startswith("local"):
+    if not path and sc.master.startswith("local") and not sc.master.startswith("local-cluster"):
         # Local mode runs in one JVM on one machine, so a local folder is shared by all tasks.
         path = tempfile.mkdtemp(prefix="tidyfeed-state-")
         sc.setCheckpointDir(path)
