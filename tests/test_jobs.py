@@ -56,22 +56,27 @@ def test_student_marks_reload_is_idempotent(spark, scratch):
     assert len(first) == Fd.student_marks(spark, base).count()
 
 
-def test_incremental_resumes_and_replays_without_change(spark, scratch):
+def test_incremental_resumes_and_replays_without_change(spark, scratch, monkeypatch):
     base = data_dir("sf0.001")
     readings = read_table(spark, base, "readings")
     batches = read_table(spark, base, "reading_batches")
     state = os.path.join(scratch, "state")
     # Apply the first half of the steps, as if the job stopped midway.
-    landing, last = incremental.stage_landing(spark, readings, batches, state, 3)
-    for step in range(last // 2):
+    landing, steps = incremental.stage_landing(spark, readings, batches, state, 6)
+    for step in steps[: len(steps) // 2]:
         incremental.apply_rows(spark, state, spark.read.parquet(landing).where(F.col("step") == step).drop("step"))
         incremental.record_applied(spark, state, landing, step)
     # Re-applying an applied step changes nothing.
     before = incremental.read_cleaned(spark, state).toPandas()
     incremental.apply_rows(spark, state, spark.read.parquet(landing).where(F.col("step") == 0).drop("step"))
     assert_same(incremental.read_cleaned(spark, state).toPandas(), before, KEY)
+    # A step that stops before its commit leaves the table as it was.
+    with monkeypatch.context() as stop:
+        stop.setattr(incremental, "_commit_path", lambda *_: os.path.join(scratch, "state", "commits-lost"))
+        incremental.apply_rows(spark, state, readings)
+    assert_same(incremental.read_cleaned(spark, state).toPandas(), before, KEY)
     # Resume: the rest is applied once and the result equals the batch cleaning.
-    final = incremental.incremental_clean_job(spark, readings, batches, state, 3)
+    final = incremental.incremental_clean_job(spark, readings, batches, state, 6)
     assert_same(final.toPandas(), S.clean_series(spark, base).toPandas(), KEY)
     applied = spark.read.parquet(incremental.applied_path(state))
     assert applied.select("batch_id").distinct().count() == applied.count()
@@ -105,10 +110,30 @@ def test_verdict_stream_emits_each_file_once(spark, scratch):
     files = read_table(spark, base, "feed_files")
     landing = os.path.join(scratch, "files")
     out, log, ckpt = (os.path.join(scratch, p) for p in ("verdicts", "log", "ckpt"))
-    _stage(files, "delivered_at", landing, 3)
-    args = (spark, landing, read_table(spark, base, "feed_lines"),
-            read_table(spark, base, "feed_contracts"), out, log, ckpt)
+    landed = os.path.join(scratch, "landed")
+    read_table(spark, base, "feed_contracts").write.parquet(os.path.join(landed, "feed_contracts.parquet"))
+    lines, late = read_table(spark, base, "feed_lines"), files.agg(F.max("file_id")).first()[0]
+    lines_path = os.path.join(landed, "feed_lines.parquet")
+    lines.where(F.col("file_id") != late).write.parquet(lines_path)
+    _stage(files.where(F.col("file_id") != late), "delivered_at", landing, 2)
+    args = (spark, landing, landed, out, log, ckpt)
     sfeeds.start_verdict_stream(*args, files_per_trigger=1).awaitTermination()
+    # A file that lands after the first run is judged by its own lines.
+    lines.where(F.col("file_id") == late).write.mode("append").parquet(lines_path)
+    files.where(F.col("file_id") == late).write.mode("append").parquet(landing)
     sfeeds.start_verdict_stream(*args, files_per_trigger=1).awaitTermination()
     got = sfeeds.read_verdicts(spark, out).toPandas()
     assert_same(got, Fd.feed_verdicts(spark, base).toPandas(), ["file_id"])
+
+
+def test_load_volume_resumes_without_counting_twice(spark, scratch):
+    base = data_dir("sf0.001")
+    readings, batches = read_table(spark, base, "readings"), read_table(spark, base, "reading_batches")
+    landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "counts", "ckpt"))
+    for half in (0, 1):
+        readings.where(F.col("line_no") % 2 == half).write.mode("append").parquet(landing)
+        sread.start_load_volume_stream(spark, landing, out, ckpt).awaitTermination()
+    want = (readings.join(batches.select("batch_id", "provider"), "batch_id", "left")
+            .groupBy("provider", F.date_trunc("hour", "loaded_at").alias("hour"))
+            .agg(F.count("*").alias("rows"), F.count_distinct("batch_id").alias("batches")))
+    assert_same(sread.read_load_volume(spark, out, batches).toPandas(), want.toPandas(), ["provider", "hour"])

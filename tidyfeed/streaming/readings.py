@@ -7,8 +7,8 @@ old dates and revisions are normal, so the jobs never drop a row for lateness:
   rest into the cleaned-series state table (``plans.incremental.apply_rows``);
 * ``start_yearly_stream``: the same upsert of current readings, then the yearly means of
   the touched series partitions are recomputed from the state and replaced;
-* ``start_load_volume_stream``: a stateful streaming aggregate of landed rows per provider,
-  hour of arrival and batch, joined to the static batch manifest.
+* ``start_load_volume_stream``: a stateful streaming aggregate of landed rows per hour of
+  arrival and batch; readers join the batch manifest as it stands by then.
 
 Progress lives in the query checkpoint (in the shared folder); per-micro-batch writes are
 keyed by the epoch id and replace, never append, so a restarted query that replays an epoch
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidyfeed.operators.readings import METRICS, rejected_readings
-from tidyfeed.plans.incremental import STATE_PARTS, apply_rows, state_path
+from tidyfeed.plans.incremental import apply_rows, read_state, series_part
 
 READINGS_SCHEMA = ("series_id bigint, obs_date string, " + ", ".join(f"{m} string" for m in METRICS)
                    + ", batch_id bigint, line_no bigint, loaded_at timestamp_ntz")
@@ -72,14 +72,12 @@ def start_yearly_stream(spark: SparkSession, landing: str, state_dir: str, out:
                         checkpoint: str, available_now: bool = True,
                         files_per_trigger: int | None = None) -> StreamingQuery:
     """Yearly means over current readings, updated as rows land (late rows included)."""
-    part_of = F.pmod(F.xxhash64("series_id"), F.lit(STATE_PARTS)).cast("int")
-
     def each(batch: DataFrame, epoch_id: int) -> None:
-        parts = [r["p"] for r in batch.select(part_of.alias("p")).distinct().collect()]
+        parts = [r["p"] for r in batch.select(series_part().alias("p")).distinct().collect()]
         apply_rows(spark, state_dir, batch)
-        if not parts:
+        state = read_state(spark, state_dir, dict.fromkeys(parts))
+        if state is None:
             return
-        state = spark.read.parquet(state_path(state_dir)).where(F.col("part").isin(parts))
         yearly = yearly_from_state(state).checkpoint(eager=True)
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -95,17 +93,15 @@ def read_yearly(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out).select("series_id", "year", "rows", "avg_sp500", "avg_pe10")
 
 
-def start_load_volume_stream(spark: SparkSession, landing: str, batches: DataFrame, out: str,
-                             checkpoint: str, available_now: bool = True,
+def start_load_volume_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
+                             available_now: bool = True,
                              files_per_trigger: int | None = None) -> StreamingQuery:
-    """Landed rows per provider, arrival hour and batch, as a stateful streaming aggregate.
+    """Landed rows per arrival hour and batch, as a stateful streaming aggregate.
 
     Each epoch writes the updated keys it emits; the latest value per key is the total.
     """
-    manifest = batches.select("batch_id", "provider")
     counts = (readings_stream(spark, landing, files_per_trigger)
-              .join(manifest, "batch_id", "left")
-              .groupBy("provider", F.date_trunc("hour", "loaded_at").alias("hour"), "batch_id")
+              .groupBy(F.date_trunc("hour", "loaded_at").alias("hour"), "batch_id")
               .agg(F.count(F.lit(1)).alias("rows")))
 
     def each(batch: DataFrame, epoch_id: int) -> None:
@@ -114,9 +110,12 @@ def start_load_volume_stream(spark: SparkSession, landing: str, batches: DataFra
     return _start(counts, each, checkpoint, available_now, mode="update")
 
 
-def read_load_volume(spark: SparkSession, out: str) -> DataFrame:
-    """Rows and distinct batches per provider and hour from the emitted updates."""
+def read_load_volume(spark: SparkSession, out: str, batches: DataFrame) -> DataFrame:
+    """Rows and distinct batches per provider and hour from the emitted updates.
+
+    ``batches`` is the manifest; the provider is null for batches that it does not have.
+    """
     updates = spark.read.parquet(out)
-    latest = updates.groupBy("provider", "hour", "batch_id").agg(F.max_by("rows", "epoch").alias("rows"))
-    return latest.groupBy("provider", "hour").agg(
-        F.sum("rows").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("batches"))
+    latest = updates.groupBy("hour", "batch_id").agg(F.max_by("rows", "epoch").alias("rows"))
+    return latest.join(batches.select("batch_id", "provider"), "batch_id", "left").groupBy("provider", "hour").agg(
+        F.sum("rows").cast("bigint").alias("rows"), F.count_distinct("batch_id").alias("batches"))
