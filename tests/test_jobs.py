@@ -137,3 +137,18 @@ def test_load_volume_resumes_without_counting_twice(spark, scratch):
             .groupBy("provider", F.date_trunc("hour", "loaded_at").alias("hour"))
             .agg(F.count("*").alias("rows"), F.count_distinct("batch_id").alias("batches")))
     assert_same(sread.read_load_volume(spark, out, batches).toPandas(), want.toPandas(), ["provider", "hour"])
+
+
+@pytest.mark.parametrize("written, plain", [
+    (Fd.validation_log_run, Fd.validation_log),
+    (Fd.feed_findings_run, Fd.feed_findings),
+    (Fd.student_marks_run, Fd.student_marks),
+    (S.rejected_readings_run, S.rejected_readings),
+])
+def test_written_results_equal_the_computed_ones(spark, written, plain):
+    base = data_dir("sf0.001")
+    for _ in range(2):  # a second run keeps to its own rows
+        got = written(spark, base)
+    want = plain(spark, base)
+    assert got.columns == want.columns
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))

@@ -61,14 +61,14 @@ def parse_digits(value: str = "value"):
     return F.regexp_replace(F.col(value), r"^0+(?=[0-9])", "").try_cast("bigint")
 
 
-def digit_cells(cells: DataFrame) -> DataFrame:
-    """All-digit cells parsed: value, number, positive, in_range."""
+def digit_cells(cells: DataFrame, *keep: str) -> DataFrame:
+    """All-digit cells parsed: value, number, positive, in_range, then the columns to ``keep``."""
     d = cells.where(digits_only("value")).withColumn("number", parse_digits())
     return d.select(
         "file_id", "pos", "cell_no", "value", "number",
         F.coalesce(F.col("number") > 0, F.lit(True)).alias("positive"),
         ((F.col("cell_no") >= 2) & F.coalesce(F.col("number").between(MARK_LOW, MARK_HIGH),
-                                              F.lit(False))).alias("in_range"))
+                                              F.lit(False))).alias("in_range"), *keep)
 
 
 def _rule(strict: bool):

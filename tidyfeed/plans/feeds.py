@@ -2,13 +2,14 @@
 
 The validation run rebuilds records from landed lines, measures every file, finds the
 contract version in force at delivery, judges layout and preamble, and checks the cells of
-files that passed. ``FeedRun`` builds each stage once per run so the reports below share
-them; every stage is lazy, and Spark reuses shuffles that appear in several reports.
+files that passed. ``FeedRun`` holds the plan of each stage for the reports below; every stage
+is lazy, and Spark reuses shuffles that appear more than once in a report.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 from tidyfeed.functions.messages import finding_message
 from tidyfeed.operators import cells, contracts, deliveries, layout, records as rec
 from tidyfeed.operators.contracts import CONTRACT_KEYS, PREAMBLE_KEYS
+from tidyfeed.session import run_dir, shared_dir
 from tidyfeed.sources import files as file_source
-from tidyfeed.sources.sinks import append_validation_log, write_partitioned
+from tidyfeed.sources.sinks import append_validation_log, read_validation_log, write_partitioned
 from tidyfeed.sources.tables import read_table
 
 
@@ -189,6 +191,29 @@ def validation_job(spark: SparkSession, base: str, log_path: str, run_id: str) -
     return run.verdicts
 
 
+def _logged(report: DataFrame, log: str) -> DataFrame:
+    """Append ``report`` to a log in the shared folder, where earlier runs stay, and return the
+    rows of this run as written."""
+    path, run_id = os.path.join(shared_dir(report.sparkSession), "validation-log", log), uuid.uuid4().hex
+    append_validation_log(report, path, run_id)
+    return read_validation_log(report, path, run_id)
+
+
+def validation_log_run(spark: SparkSession, base: str) -> DataFrame:
+    """Log one validation run over every delivered file."""
+    return _logged(validation_log(spark, base), "files")
+
+
+def feed_verdicts_run(spark: SparkSession, base: str) -> DataFrame:
+    """Judge every delivered file and log the verdicts."""
+    return _logged(feed_verdicts(spark, base), "verdicts")
+
+
+def feed_findings_run(spark: SparkSession, base: str) -> DataFrame:
+    """Check the cells of every file that passed and log the findings."""
+    return _logged(feed_findings(spark, base), "findings")
+
+
 def rejected_files(spark: SparkSession, base: str) -> DataFrame:
     """Files that failed validation, with feed, delivery time and reason."""
     run = FeedRun(spark, base)
@@ -236,10 +261,8 @@ def worst_files_top10(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
 def mark_stats_by_column(spark: SparkSession, base: str) -> DataFrame:
     """Count, mean, min and max of valid marks per feed and column name."""
     run = FeedRun(spark, base)
-    bc = run.body_cells
-    marks = cells.digit_cells(bc).where(F.col("in_range")).join(
-        bc.select("file_id", "pos", "cell_no", "column_name"), ["file_id", "pos", "cell_no"]
-    ).join(run.feed_names(), "file_id")
+    marks = cells.digit_cells(run.body_cells, "column_name").where(F.col("in_range")).join(
+        run.feed_names(), "file_id")
     return marks.groupBy("feed_name", "column_name").agg(
         F.count(F.lit(1)).alias("marks"), F.avg("number").alias("mean_mark"),
         F.min("number").alias("min_mark"), F.max("number").alias("max_mark"))
@@ -261,6 +284,13 @@ def student_marks_job(spark: SparkSession, base: str, out: str) -> DataFrame:
     return marks
 
 
+def student_marks_run(spark: SparkSession, base: str) -> DataFrame:
+    """Load the marks table into a fresh folder under the shared folder and return it as written."""
+    out = run_dir(spark, "student-marks")
+    marks = student_marks_job(spark, base, out)
+    return spark.read.schema(marks.schema).parquet(out).drop("feed_name", "business_date")
+
+
 def approx_distinct_students(spark: SparkSession, base: str) -> DataFrame:
     """Distinct student ids and body records per feed with a passed file.
 

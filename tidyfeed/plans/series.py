@@ -311,3 +311,18 @@ def chart_feed_run(spark: SparkSession, base: str) -> DataFrame:
     chart_feed_job(spark, base, f"{work}/chart", fmt="json")
     return spark.read.schema("series_id bigint, year bigint, series string, value double").json(
         f"{work}/chart")
+
+
+def clean_series_prev2_run(spark: SparkSession, base: str) -> DataFrame:
+    """Write the previous-two fill into a fresh folder and return what was written."""
+    out = run_dir(spark, "clean-series-prev2")
+    filled = clean_series_prev2_job(spark, base, out)
+    return spark.read.schema(filled.schema).parquet(out)
+
+
+def rejected_readings_run(spark: SparkSession, base: str) -> DataFrame:
+    """Write unparseable rows to a fresh quarantine folder and return what was written."""
+    out = run_dir(spark, "quarantine")
+    rejected = rejected_readings(spark, base)
+    rejected.write.parquet(out)
+    return spark.read.schema(rejected.schema).parquet(out)

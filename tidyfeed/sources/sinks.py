@@ -55,3 +55,13 @@ def append_validation_log(report: DataFrame, path: str, run_id: str) -> None:
      .withColumn("run_id", F.lit(run_id))
      .withColumn("logged_at", F.current_timestamp())
      .write.mode("append").partitionBy("run_id").parquet(path))
+
+
+def read_validation_log(report: DataFrame, path: str, run_id: str) -> DataFrame:
+    """The rows of one run as the log holds them, with the columns of ``report``."""
+    fields = _flatten_for_log(report).schema.fields
+    schema = T.StructType([*fields, T.StructField("run_id", T.StringType())])
+    written = report.sparkSession.read.schema(schema).parquet(path).where(F.col("run_id") == run_id)
+    return written.select(*[
+        F.map_from_entries(f.name).alias(f.name) if isinstance(f.dataType, T.MapType) else f.name
+        for f in report.schema.fields])
