@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
+
 from tidyfeed.llm.components import connected_components
-from tidyfeed.llm.shingle_join import near_duplicates
+from tidyfeed.llm.shingle_join import least_difference, near_duplicates, parity_sketch
 
 
 def brute_force(rows, percent=80, width=5):
@@ -58,3 +60,14 @@ def test_components_of_chains_and_stars(spark):
     got = connected_components(spark.createDataFrame(chain + star + loops, "u long, v long")).collect()
     want = {(i, 0) for i in range(1, 41)} | {(100 + i, 100) for i in range(1, 50)} | {(301, 300)}
     assert {tuple(r) for r in got} == want
+
+
+def test_sketches_never_overstate_a_difference():
+    rng = np.random.default_rng(3)
+    for size in (1, 5, 64, 65, 3000):
+        a = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        for kept in (0, size // 2, size):
+            b = np.concatenate([a[:kept], rng.integers(0, 1 << 63, size // 3, dtype=np.uint64)])
+            if len(b):
+                sketches = [np.frombuffer(parity_sketch(np.unique(x)), dtype=np.uint8) for x in (a, b)]
+                assert least_difference(*sketches) <= len(np.setxor1d(a, b))

@@ -4,7 +4,8 @@ Two sets that reach the similarity share so many members that they must also sha
 first few in any fixed order. Only these prefixes meet in a join. The order puts members of
 crowded sketch cells last, so text that thousands of documents have in common seldom reaches a
 prefix. A document whose prefix still looks costly gets a longer one and must then share
-correspondingly more of it before its whole set is compared.
+correspondingly more of it before its whole set is compared. Pairs that meet by chance are told by
+short bit sketches first, so that few whole sets have to move.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyfeed.llm.components import connected_components
@@ -120,15 +121,39 @@ def _prefixes(docs: DataFrame, order, width: int) -> DataFrame:
     return map_batches(docs, compute, "doc_id long, n long, kind long, least long, prefix array<long>")
 
 
+def _mark(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(MARKS)).alias("mark")
+
+
+def parity_sketch(members: np.ndarray) -> bytes:
+    """One bit per cell: whether an odd number of members fall into it.
+
+    The cells are a power of two and at least as many as the members.
+    """
+    cells = max(64, 1 << (len(members) - 1).bit_length())
+    counts = np.bincount((members % np.uint64(cells)).astype(np.int64), minlength=cells)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(a: np.ndarray, b: np.ndarray) -> int:
+    """Members that only one of two sets can have, at the least, by their sketches (as bytes).
+
+    A member of both sets flips the same bit in both sketches, any other member flips one bit of one.
+    """
+    if len(a) > len(b):
+        a, b = b, a
+    return int(np.bitwise_count(a ^ np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0)).sum())
+
+
 def _whole_sets(docs: DataFrame, wanted: DataFrame, order, width: int) -> DataFrame:
-    """(kind, members, end, needed) for ``wanted`` (kind, doc_id): sets in order, as 32-bit parts.
+    """(kind, members, end, needed, size, sketch) for ``wanted`` (kind, doc_id): sets in order, as
+    32-bit parts, with their sketches.
 
     A table of marks, of a fixed size, tells most unwanted documents before anything is moved; the
     join sorts out the rest.
     """
-    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
     marks = np.zeros(MARKS, dtype=bool)
-    marks[wanted.select(mark.alias("mark")).distinct().toPandas()["mark"]] = True
+    marks[wanted.select(_mark("doc_id")).distinct().toPandas()["mark"]] = True
     marks = docs.sparkSession.sparkContext.broadcast(marks)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,19 +164,44 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame, order, width: int) -> DataFr
                 members = shingles(raw, width)
                 if len(members):
                     keys, end, needed = order.value.arrange(members)
-                    rows.append((_kind(members), keys.astype(np.uint32).tobytes(), end, needed))
-            kinds, members, ends, needs = zip(*rows) if rows else ((), (), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(kinds, pa.int64()), pa.array(members, pa.binary()), pa.array(ends, pa.int32()),
-                 pa.array(needs, pa.int32())], ["kind", "members", "end", "needed"])
-
-    return (map_batches(docs.select(mark.alias("mark"), "text"), compute,
-                        "kind long, members binary, end int, needed int")
+                    rows.append((_kind(members), keys.astype(np.uint32).tobytes(), end, needed, len(members),
+                                 parity_sketch(members)))
+            columns = zip(*rows) if rows else [()] * 6
+            types = [pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
+                                             ["kind", "members", "end", "needed", "size", "sketch"])
+
+    return (map_batches(docs.select(_mark("doc_id"), "text"), compute,
+                        "kind long, members binary, end int, needed int, size long, sketch binary")
             .join(wanted.select("kind"), "kind", "left_semi").dropDuplicates(["kind"]))
 
 
+def _with_both(pairs: DataFrame, sets: DataFrame, columns: list[str]) -> DataFrame:
+    """``pairs`` (u, v) with ``columns`` of u's set, then those of v's."""
+    u, v = (sets.select(F.col("kind").alias(k), *(F.col(c).alias(f"{k}_{c}") for c in columns)) for k in ("u", "v"))
+    return pairs.join(v, "v").join(u, "u").select("u", "v", *u.columns[1:], *v.columns[1:])
+
+
+def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those whose sketches differ too much for the similarity."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column(2).to_numpy() + batch.column(4).to_numpy()
+            apart = [least_difference(*(np.frombuffer(s.as_buffer(), dtype=np.uint8) for s in both))
+                     for both in zip(batch.column(3), batch.column(5))]
+            keep = (100 + percent) * np.array(apart, dtype=np.int64) <= (100 - percent) * sizes
+            yield batch.select([0, 1]).filter(pa.array(keep))
+
+    return map_batches(_with_both(pairs, sets, ["size", "sketch"]), compare, "u long, v long")
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (u, v) whose sets reach the similarity."""
+    likely = stored(_likely(pairs, sets, percent), "likely-pairs")
+    # At most MARKS rows, so that most sets without a likely partner stay where they are.
+    marks = likely.select(F.explode(F.array("u", "v")).alias("kind")).select(_mark("kind")).distinct()
+    sets = sets.withColumn("mark", _mark("kind")).join(F.broadcast(marks), "mark", "left_semi")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,10 +217,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(similar)
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    named = [sets.select(F.col("kind").alias(k), *(F.col(c).alias(f"{k}_{c}") for c in ("members", "end", "needed")))
-             for k in ("u", "v")]
-    joined = pairs.join(named[1], "v").join(named[0], "u")
-    return map_batches(joined.select("u", "v", *named[0].columns[1:], *named[1].columns[1:]), compare, "u long, v long")
+    return map_batches(_with_both(likely, sets, ["members", "end", "needed"]), compare, "u long, v long")
 
 
 def _link_classes(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
