@@ -139,6 +139,34 @@ def test_load_volume_resumes_without_counting_twice(spark, scratch):
     assert_same(sread.read_load_volume(spark, out, batches).toPandas(), want.toPandas(), ["provider", "hour"])
 
 
+def test_yearly_stream_resumes_with_revised_means(spark, scratch):
+    base = data_dir("sf0.001")
+    readings = read_table(spark, base, "readings")
+    landing, state, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "state", "yearly", "ckpt"))
+    for half in (0, 1):
+        readings.where(F.col("line_no") % 2 == half).write.mode("append").parquet(landing)
+        sread.start_yearly_stream(spark, landing, state, out, ckpt).awaitTermination()
+    want = (S.current_readings(spark, base).groupBy("series_id", F.year("obs_time").alias("year"))
+            .agg(F.count("*").alias("rows"), F.avg("sp500").alias("avg_sp500"), F.avg("pe10").alias("avg_pe10")))
+    assert_same(sread.read_yearly(spark, out).toPandas(), want.toPandas(), ["series_id", "year"])
+
+
+def test_upserts_take_one_batch_per_step(spark, monkeypatch):
+    base = data_dir("sf0.001")
+    taken = []
+    apply_rows = incremental.apply_rows
+
+    def watched(session, state_dir, rows):
+        taken.append([r["batch_id"] for r in rows.select("batch_id").distinct().collect()])
+        apply_rows(session, state_dir, rows)
+
+    monkeypatch.setattr(incremental, "apply_rows", watched)
+    got = S.incremental_clean(spark, base).toPandas()
+    assert all(len(ids) == 1 for ids in taken)
+    assert len(taken) == read_table(spark, base, "readings").select("batch_id").distinct().count()
+    assert_same(got, S.clean_series(spark, base).toPandas(), KEY)
+
+
 @pytest.mark.parametrize("written, plain", [
     (Fd.validation_log_run, Fd.validation_log),
     (Fd.feed_findings_run, Fd.feed_findings),

@@ -250,15 +250,12 @@ def reading_anomalies(spark: SparkSession, base: str) -> DataFrame:
     return stats.reading_anomalies(_current(spark, base))
 
 
-def incremental_clean(spark: SparkSession, base: str, steps: int = 8) -> DataFrame:
-    """The cleaned series kept current by upserting landed batches in ``steps`` steps of
-    consecutive batches (landing order), in a fresh state folder under the shared folder."""
-    readings = read_table(spark, base, "readings")
-    batches = read_table(spark, base, "reading_batches")
-    n = readings.select("batch_id").distinct().count()
-    per_step = max(1, -(-n // steps))
-    state = run_dir(spark, "incremental-clean")
-    return incremental.incremental_clean_job(spark, readings, batches, state, per_step)
+def incremental_clean(spark: SparkSession, base: str) -> DataFrame:
+    """The cleaned series kept current by upserting the landed batches one by one (landing
+    order), in a fresh state folder under the shared folder."""
+    return incremental.incremental_clean_job(
+        spark, read_table(spark, base, "readings"), read_table(spark, base, "reading_batches"),
+        run_dir(spark, "incremental-clean"))
 
 
 def fill_rule_comparison(spark: SparkSession, base: str) -> DataFrame:
