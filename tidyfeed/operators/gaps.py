@@ -36,16 +36,6 @@ def fill_constant(df: DataFrame, values: Mapping[str, float]) -> DataFrame:
     return df.na.fill({k: float(v) for k, v in values.items()})
 
 
-def fill_from_column(df: DataFrame, column: str, fallback: str) -> DataFrame:
-    """Take ``fallback``'s value where ``column`` is null."""
-    return df.withColumn(column, F.coalesce(F.col(column), F.col(fallback)))
-
-
-def null_rows(df: DataFrame, column: str) -> DataFrame:
-    """Rows where ``column`` is null."""
-    return df.where(F.col(column).isNull())
-
-
 def fill_running_mean(df: DataFrame, metrics: Sequence[str] = RUNNING_FILL_METRICS,
                       by: Sequence[str] = ("series_id",), order: str = "obs_time") -> DataFrame:
     """A null at row i becomes (sum of observed values in rows 1..i) / i; see module doc."""
