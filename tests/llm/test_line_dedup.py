@@ -2,27 +2,43 @@
 
 import random
 
+import numpy as np
+
 from tidyfeed.llm.line_dedup import remove_repeated_lines
 
 
 def brute_force(rows, min_chars):
-    """Go through all runs in order; lines of a run seen before go."""
-    seen, out = {}, {}
-    for doc_id, text in sorted({r for r in rows if r[1] is not None}):
-        lines = [(i, line.strip(" ")) for i, line in enumerate(text.split("\n")) if line.strip(" ")]
-        gone = set()
-        for a in range(len(lines)):
-            run, size = [], 0
-            for i, line in lines[a:]:
-                run.append((i, line))
-                size += len(line)
-                if size >= min_chars:
-                    key = tuple(x for _, x in run)
-                    if key in seen:
-                        gone.update(range(run[0][0], run[-1][0] + 1))
-                    seen.setdefault(key, doc_id)
-                    break
-        out[doc_id, text] = "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone)
+    """Compare every two lines: a line goes if it is in a stretch of enough characters that stood earlier."""
+    texts = sorted({r for r in rows if r[1] is not None})
+    places, words = [], []
+    for doc, (_, text) in enumerate(texts):
+        found = [(i, line.strip(" ")) for i, line in enumerate(text.split("\n")) if line.strip(" ")]
+        places += [(doc, i) for i, _ in found] + [None]
+        words += [line for _, line in found] + [doc]  # a document's end equals nothing
+    codes = np.array([sorted(set(map(str, words))).index(str(w)) for w in words])
+    follow, longest = np.zeros(len(words) + 1, dtype=int), np.zeros(len(words), dtype=int)
+    for i in range(len(words) - 1, -1, -1):  # follow[j]: how many lines from i and from j on are equal
+        follow[:-1] = np.where(codes == codes[i], follow[1:] + 1, 0) if places[i] else 0
+        longest[i + 1:] = np.maximum(longest[i + 1:], follow[i + 1: -1])
+    gone = set()
+    for j, n in enumerate(longest.tolist()):
+        if sum(len(w) for w in words[j: j + n]) >= min_chars:
+            gone.update(places[j: j + n])
+    out = {}
+    for doc, key in enumerate(texts):
+        lines, kept, blank = key[1].split("\n"), [], []
+        cut = False
+        for i, line in enumerate(lines):
+            if not line.strip(" "):
+                blank.append(line)
+                continue
+            if not (cut and (doc, i) in gone):
+                kept += blank
+            cut, blank = (doc, i) in gone, []
+            kept += [] if cut else [line]
+        kept += blank
+        any_cut = any((doc, i) in gone for i in range(len(lines)))
+        out[key] = "" if any_cut and not "".join(kept).strip(" ") else "\n".join(kept)
     return sorted((d, out.get((d, t), t)) for d, t in rows)
 
 
@@ -37,6 +53,13 @@ def test_equals_brute_force(spark):
     assert sorted((r.doc_id, r.text) for r in got.collect()) == brute_force(rows, 20)
 
 
+def test_short_last_lines_of_copies_go_too(spark):
+    text = "\n".join(["a" * 15, "b" * 15, "", "c" * 25, "d" * 3, "e" * 2, ""])
+    docs = spark.createDataFrame([(1, text), (2, text), (3, "new\n" + text + "f")], "doc_id long, text string")
+    got = dict(remove_repeated_lines(docs, 20).select("doc_id", "text").collect())
+    assert got == {1: text, 2: "", 3: "new\nf"}
+
+
 def test_nulls_and_empty_table(spark):
     docs = spark.createDataFrame([(None, None), (1, None), (None, "a" * 30), (2, "a" * 30)], "doc_id long, text string")
     got = {(r.doc_id, r.text) for r in remove_repeated_lines(docs, 20).collect()}
