@@ -45,3 +45,26 @@ def test_planted_passages(spark):
     assert found[2, 1][1:3] == (200, 60) and found[2, 1].other_first_word == 30 and found[2, 1].similarity == 1
     assert found[4, 3].first_word == 50 and found[4, 3].n_words == 121 and found[4, 3].similarity > 0.95
     assert repeated_passages(docs.where("false")).count() == 0
+
+
+def test_passages_that_repeat_themselves_and_parts_of_unlike_copies(spark):
+    rng = random.Random(5)
+
+    def words(n):
+        return ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n)]
+
+    sentence, same, twice = words(12), words(70), words(60)
+    texts = {
+        1: words(40) + 5 * sentence + words(30), 2: words(90) + 5 * sentence + words(10),
+        3: same + words(40) + same[::-1], 4: same + words(40) + same[::-1][:30] + words(60),
+        5: twice + words(9), 6: twice + twice, 7: words(30) + 52 * ["la"] + words(30), 8: words(50) + 52 * ["la"],
+    }
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    covered = {}
+    for r in repeated_passages(docs).collect():
+        covered.setdefault((r.doc_id, r.other_doc_id), set()).update(range(r.first_word, r.first_word + r.n_words))
+    assert set(covered) == {(2, 1), (4, 3), (6, 5), (8, 7)}
+    assert covered[2, 1] == set(range(90, 150))
+    assert covered[4, 3] >= set(range(70))
+    assert covered[6, 5] == set(range(120))
+    assert covered[8, 7] == set(range(50, 102))

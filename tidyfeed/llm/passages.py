@@ -2,7 +2,9 @@
 
 Sampled word runs (seeds) that two documents share are chained where they follow each other in both
 texts, then the words between them are aligned. A seed is matched with its first place in the
-corpus only, so text that thousands of documents share costs one match per document and seed.
+corpus only, so text that thousands of documents share costs one match per document and seed. Where
+a passage repeats a seed, its second one is matched with the first place of a second one and so on,
+so that repeats rise in both texts too.
 """
 
 from __future__ import annotations
@@ -20,8 +22,11 @@ from tidyfeed.llm.texts import text_bytes, window_hashes, word_hashes
 
 SEED_WORDS = 8
 SEED_WINDOW = 16
-#: Words beside a chain in which its passage may still go on without another seed.
-MARGIN = SEED_WORDS + SEED_WINDOW
+#: Words beside a chain in which its passage may still go on without another seed; where one word
+#: repeats on and on, only every ``SEED_WINDOW``-th seed is kept.
+MARGIN = SEED_WORDS + 2 * SEED_WINDOW
+#: Equal seeds at most so many words apart are numbered on; after a wider gap the count starts anew.
+REPEAT_GAP = 64
 #: What a chain loses for each word it skips, in either text.
 GAP_COST = 0.1
 MARKS = 1 << 20
@@ -42,6 +47,31 @@ def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs[places], places
 
 
+def repeats(found: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each seed, how many equal ones lead up to it, each at most ``REPEAT_GAP`` words from the next."""
+    order = np.lexsort((places, found))
+    new = np.ones(len(found), dtype=bool)
+    new[1:] = (np.diff(found[order]) != 0) | (np.diff(places[order]) > REPEAT_GAP)
+    at = np.arange(len(found))
+    out = np.empty(len(found), dtype=np.int64)
+    out[order] = at - np.maximum.accumulate(np.where(new, at, 0))
+    return out
+
+
+def numbered(found: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Seeds, numbers, places and whether the number is the seed's own.
+
+    Seeds with a high number also get lower ones, counted anew after 1, 2, 4, ... repeats, to match
+    documents that repeat them less often.
+    """
+    nth = repeats(found, places)
+    parts, step = [(found, nth, places, np.ones(len(found), dtype=bool))], 1
+    while (more := nth >= step).any():
+        parts.append((found[more], nth[more] % step, places[more], np.zeros(more.sum(), dtype=bool)))
+        step *= 2
+    return tuple(np.concatenate(column) for column in zip(*parts))
+
+
 class BestBefore:
     """Fenwick tree of the highest (value, index) among all places before a given one."""
 
@@ -115,15 +145,16 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
 def _seed_table(docs: DataFrame) -> DataFrame:
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [seeds(word_hashes(raw.lower())) for raw in text_bytes(batch.column(1))]
+            found = [numbered(*seeds(word_hashes(raw.lower()))) for raw in text_bytes(batch.column(1))]
+            types = pa.int64(), pa.int32(), pa.int32(), pa.bool_()
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([s.view(np.int64) for s, _ in found], pa.list_(pa.int64())),
-                 pa.array([p for _, p in found], pa.list_(pa.int32()))], ["doc", "seeds", "places"])
+                [batch.column(0), *(pa.array([f[k].view(np.int64) if k == 0 else f[k] for f in found], pa.list_(t))
+                                    for k, t in enumerate(types))], ["doc", "seed", "nth", "place", "own"])
 
     arrays = map_batches(docs.select("doc", "text"), compute,
-                         "doc struct<doc_id:bigint,row_key:bigint>, seeds array<long>, places array<int>")
-    return (arrays.select("doc", F.explode(F.arrays_zip("seeds", "places")).alias("s"))
-            .select("doc.*", F.col("s.seeds").alias("seed"), F.col("s.places").alias("place")))
+                         "doc struct<doc_id:bigint,row_key:bigint>, seed array<long>, nth array<int>, "
+                         "place array<int>, own array<boolean>")
+    return arrays.select("doc.*", F.inline(F.arrays_zip("seed", "nth", "place", "own")))
 
 
 def _chain_table(matches: DataFrame, min_words: int) -> DataFrame:
@@ -132,6 +163,8 @@ def _chain_table(matches: DataFrame, min_words: int) -> DataFrame:
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches, 2):
             x, y = (group.column(k).to_numpy() for k in (2, 3))
+            last = np.r_[x[1:] != x[:-1], True]  # of several numbers of one seed, the highest
+            x, y = x[last], y[last]
             keep = [c for c in chains(x, y)
                     if x[c[-1]] - x[c[0]] + SEED_WORDS + 2 * MARGIN >= min_words]
             if keep:
@@ -172,21 +205,27 @@ def _spans(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                        "chain long, side int, words binary")
 
 
-def align(a: np.ndarray, b: np.ndarray, xs: np.ndarray, ys: np.ndarray) -> tuple[int, int, int, int]:
-    """(start, end, start in b, equal words) of the passage around chained matches of ``a`` and ``b``.
-
-    Between two matches, words are equal from the left up to the first difference and from the right
-    down to the last one. Outside, the passage goes on as long as equal words outweigh unequal ones.
-    """
-    equal = SEED_WORDS
+def _equal_between(a: np.ndarray, b: np.ndarray, xs: np.ndarray, ys: np.ndarray) -> list[int]:
+    """Equal words from each match to the next."""
+    equal = []
     for x, y, x2, y2 in zip(xs[:-1], ys[:-1], xs[1:], ys[1:]):
         n = min(x2 - x, y2 - y)
         left = a[x: x + n] == b[y: y + n]
         if left.all():
-            equal += n
+            equal.append(n)
         else:
             right = a[x2 - n: x2][::-1] == b[y2 - n: y2][::-1]
-            equal += min(n, int(left.argmin()) + (n if right.all() else int(right.argmin())))
+            equal.append(min(n, int(left.argmin()) + (n if right.all() else int(right.argmin()))))
+    return equal
+
+
+def align(a: np.ndarray, b: np.ndarray, xs: np.ndarray, ys: np.ndarray) -> tuple[int, int, int, int]:
+    """(start, end, start in b, equal words) of the passage around chained matches of ``a`` and ``b``.
+
+    Between two matches, words are equal from the left up to the first difference and from the right
+    down to the last one. Outside, the passage goes on as long as equal words outweigh unequal ones.
+    """
+    equal = SEED_WORDS + sum(_equal_between(a, b, xs, ys))
 
     def beyond(p: np.ndarray, q: np.ndarray) -> tuple[int, int]:
         n = min(len(p), len(q))
@@ -203,6 +242,26 @@ def align(a: np.ndarray, b: np.ndarray, xs: np.ndarray, ys: np.ndarray) -> tuple
     return int(xs[0] - before), int(end + after), int(ys[0] - before), int(equal + same_before + same_after)
 
 
+def similar_parts(a: np.ndarray, b: np.ndarray, xs: np.ndarray, ys: np.ndarray, min_words: int,
+                  similarity: float) -> Iterator[tuple[int, int, int, int]]:
+    """What ``align`` finds; a passage with too few equal words is parted where most words differ."""
+    todo, differ = [(0, len(xs))], None
+    while todo:
+        i, j = todo.pop()
+        x0, y0 = max(0, xs[i] - MARGIN), max(0, ys[i] - MARGIN)
+        start, end, from_b, equal = align(a[x0: xs[j - 1] + SEED_WORDS + MARGIN], b[y0: ys[j - 1] + SEED_WORDS + MARGIN],
+                                          xs[i:j] - x0, ys[i:j] - y0)
+        if end - start < min_words:
+            continue
+        if equal >= similarity * (end - start):
+            yield int(start + x0), int(end + x0), int(from_b + y0), equal
+        elif j - i > 1:
+            if differ is None:
+                differ = np.diff(xs) - _equal_between(a, b, xs, ys)
+            k = i + 1 + int(differ[i: j - 1].argmax())
+            todo += [(k, j), (i, k)]
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
     """Passages of at least ``min_words`` words that stood in an earlier document.
 
@@ -216,7 +275,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn(
         "row_key", F.xxhash64("doc_id", "text")).select(F.struct("doc_id", "row_key").alias("doc"), "row_key", "text")
     place = F.struct("doc_id", "row_key", "place")
-    first = F.min(place).over(Window.partitionBy("seed"))
+    first = F.min(F.when(F.col("own"), place)).over(Window.partitionBy("seed", "nth"))
     matches = (_seed_table(keyed).withColumn("origin", first).where("row_key != origin.row_key")
                .select("doc_id", "row_key", F.col("origin.doc_id").alias("other_doc_id"),
                        F.col("origin.row_key").alias("other_key"), "place", F.col("origin.place").alias("other_place")))
@@ -239,10 +298,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
                 xs, ys = (np.asarray(v.as_py()) for v in (xs, ys))
                 x0, y0 = max(0, xs[0] - MARGIN), max(0, ys[0] - MARGIN)
                 a, b = (np.frombuffer(v.as_buffer(), dtype=np.uint32) for v in (a, b))
-                start, end, from_b, equal = align(a, b, xs - x0, ys - y0)
-                if end - start >= min_words and equal >= similarity * (end - start):
-                    rows.append((key.as_py(), other.as_py(), int(start + x0), end - start, int(from_b + y0),
-                                 equal / (end - start)))
+                rows += [(key.as_py(), other.as_py(), int(start + x0), end - start, int(from_b + y0), equal / (end - start))
+                         for start, end, from_b, equal in similar_parts(a, b, xs - x0, ys - y0, min_words, similarity)]
             columns = list(zip(*rows)) or [()] * 6
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 5 + [pa.float64()])],
