@@ -83,6 +83,17 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert {tuple(r) for r in got.collect()} == want
 
 
+def test_vectors_with_large_components(spark):
+    vectors = {0: [1.0, 2.0], 1: [20000.0, 1.0], 2: [30000.0, 0.0], 3: [30000.0, 1.0], 4: [3.0, 3.0], 50: [1e6, -1e6]}
+    got = top_vectors(spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>"), k=3)
+    whole = {i: [int(256 * x) for x in v] for i, v in vectors.items()}
+    want = set()
+    for q in (0, 50):
+        scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)[:3]
+        want |= {(q, rank, i, -score) for rank, (score, i) in enumerate(scores, 1)}
+    assert {tuple(r) for r in got.collect()} == want
+
+
 def test_leaks(spark):
     items = spark.createDataFrame([(1, "alpha beta gamma delta epsilon zeta eta theta", "iota kappa"), (2, None, None)],
                                   "item_id long, question string, answer string")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tidyfeed.llm.tasks import ship_package
 
-#: Scaled components are held within this range, so that every product sum is exact in a double.
+#: Within this range of scaled components every product sum is exact in a double; vectors with larger
+#: ones are compared in whole numbers of any size.
 _RANGE = 2**22
 
 
@@ -72,6 +73,13 @@ class Shard:
         return [(-score, vec) for score, vec in best]
 
 
+def exact_scores(query_id: int, query: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> list[tuple[int, int]]:
+    """(score, vector id) of all vectors other than the query's own, for components of any size."""
+    terms = [int(q) for q in query]
+    return [(sum(q * int(x) for q, x in zip(terms, vector)), vec)
+            for vec, vector in zip(ids.tolist(), vectors) if vec != query_id]
+
+
 def top_vectors(vectors: DataFrame, k: int = 5, every: int = 50, scale: int = 256,
                 shard_rows: int = 20_000, query_rows: int = 5_000) -> DataFrame:
     """The ``k`` vectors with the highest inner product for each query vector, exactly.
@@ -83,7 +91,8 @@ def top_vectors(vectors: DataFrame, k: int = 5, every: int = 50, scale: int = 25
 
     Vectors that are null or hold null or non-finite components take no part, nor do rows
     without an id. Rows that repeat a ``vec_id`` count once, with the smallest vector. Shorter
-    vectors count as padded with zeros. Scaled components are held within +-2^22.
+    vectors count as padded with zeros. A score beyond 64 bits
+    among the best of a shard is an error.
     """
     usable = F.col("embedding").isNotNull() & F.forall(
         "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
@@ -103,16 +112,23 @@ def top_vectors(vectors: DataFrame, k: int = 5, every: int = 50, scale: int = 25
     def scaled(column: pd.Series, width: int) -> np.ndarray:
         out = np.zeros((len(column), width))
         for i, x in enumerate(column):
-            out[i, : len(x)] = np.floor(scale * np.asarray(x, dtype=np.float64)).clip(-_RANGE, _RANGE)
+            out[i, : len(x)] = np.floor(scale * np.asarray(x, dtype=np.float64))
         return out
 
     def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(asked) and len(held):
             width = max(asked["embedding"].map(len).max(), held["embedding"].map(len).max())
-            shard = Shard(held["vec_id"].to_numpy(), scaled(held["embedding"], width))
+            ids, whole = held["vec_id"].to_numpy(), scaled(held["embedding"], width)
+            large = np.abs(whole).max(axis=1, initial=0) > _RANGE
+            shard = Shard(ids[~large], whole[~large])
             for query_id, query in zip(asked["vec_id"].tolist(), scaled(asked["embedding"], width)):
-                found += [(query_id, vec, score) for score, vec in shard.top(query_id, query, k)]
+                if np.abs(query).max(initial=0) > _RANGE:
+                    best = exact_scores(query_id, query, ids, whole)
+                else:
+                    best = shard.top(query_id, query, k) + exact_scores(query_id, query, ids[large], whole[large])
+                best = sorted(best, key=lambda b: (-b[0], b[1]))[:k]
+                found += [(query_id, vec, score) for score, vec in best]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"], dtype="int64")
 
     ship_package(vectors.sparkSession)
