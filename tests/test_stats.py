@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -10,6 +11,7 @@ import pandas as pd
 from tests.conftest import data_dir, duck
 from tests.helpers import readings_frame
 from tidyfeed.operators import stats
+from tidyfeed.operators.readings import BUCKET, time_bucket
 from tidyfeed.plans import series as S
 from tidyfeed.plans import series_sql as Q
 
@@ -53,6 +55,15 @@ def test_anomalies_match_brute_force(spark):
     assert got_sub == want
 
 
+def test_huge_readings_are_flagged_but_no_baseline(spark):
+    values = [float(i % 3) for i in range(12)] + [5e10, 1.0, -3e12, None, float("nan")]
+    rows = [(1, dt.datetime(2024, 1, 1 + i), v) for i, v in enumerate(values)]
+    current = spark.createDataFrame(rows, "series_id long, obs_time timestamp_ntz, sp500 double").withColumn(
+        BUCKET, time_bucket("obs_time"))
+    got = stats.reading_anomalies(current, ["sp500"]).orderBy("obs_time").collect()
+    assert [(r.value, r.baseline_rows) for r in got] == [(5e10, 12), (-3e12, 13)]
+
+
 def test_forecast_extends_a_linear_trend(spark):
     rows = []
     for year in range(1871, 1901):
