@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidyfeed.llm.collocations import collocations
 from tidyfeed.llm.decontamination import find_leaks
+from tidyfeed.llm.languages import label_languages
 from tidyfeed.llm.licenses import scan_licenses
 from tidyfeed.llm.line_dedup import remove_repeated_lines
 from tidyfeed.llm.packing import pack_documents
@@ -94,3 +96,20 @@ def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
 def copied_passages(spark: SparkSession, base: str) -> DataFrame:
     """Passages of 50 words and more that stood in an earlier document."""
     return repeated_passages(table(spark, base, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(table(spark, base, "documents"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the documents' own labels.
+
+    Documents whose crc32 of the id as text leaves 2 when divided by 4 are held out: their labels are
+    never learned.
+    """
+    docs = table(spark, base, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    return label_languages(docs, docs.where(~held_out)).select(
+        "doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "spans")
