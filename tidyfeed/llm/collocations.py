@@ -85,15 +85,20 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     """(lang, w1, w2, w3, n): occurrences of all words, and of pairs and triples from ``least`` on.
 
     Edges are dealt by the pair that they leave, so that its count needs no further exchange. Each
-    task sends an edge once, however common it is.
+    task sends an edge once for every block of texts, however common it is.
     """
-    dealt = edges(docs).repartition("lang", "w1", "w2")
-    none, total = F.lit(None).cast("long"), F.sum("n").alias("n")
-    triples = dealt.groupBy("lang", "w1", "w2", "w3").agg(total).where(f"w3 is not null and n >= {least}")
-    pairs = dealt.groupBy("lang", "w1", "w2").agg(total).where(f"w2 is not null and n >= {least}")
-    words = dealt.groupBy("lang", "w1").agg(total)
-    return stored(triples.unionByName(pairs.withColumn("w3", none)).unionByName(
-        words.withColumns({"w2": none, "w3": none})), "phrase-counts")
+    keys = ["lang", "w1", "w2"]
+    leaving = Window.partitionBy(*keys).orderBy("w3")
+    graph = stored(
+        edges(docs).repartition(*keys).groupBy(*keys, "w3").agg(F.sum("n").alias("n"))
+        .withColumn("pair", F.sum("n").over(leaving.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+        .withColumn("first", F.row_number().over(leaving) == 1)
+        .where(f"first or w3 is not null and n >= {least}"), "phrase-graph")
+    none, nodes = F.lit(None).cast("long"), graph.where("first").select(*keys, F.col("pair").alias("n"))
+    triples = graph.where(f"w3 is not null and n >= {least}").select(*keys, "w3", "n")
+    pairs = nodes.where(f"w2 is not null and n >= {least}").withColumn("w3", none)
+    words = nodes.groupBy("lang", "w1").agg(F.sum("n").alias("n")).withColumns({"w2": none, "w3": none})
+    return stored(triples.unionByName(pairs).unionByName(words), "phrase-counts")
 
 
 def _score(a: str, left: str, right: str) -> Column:
