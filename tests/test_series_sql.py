@@ -44,6 +44,10 @@ CASES = [
     ("trend_fit_per_series", S.trend_fit_per_series, Q.TREND_FIT_PER_SERIES_SQL, ["series_id"]),
     ("rolling_five_year_means", S.rolling_five_year_means, Q.ROLLING_FIVE_YEAR_MEANS_SQL,
      ["series_id", "obs_time"]),
+    ("filled_values", S.filled_values, Q.FILLED_VALUES_SQL, ["series_id", "obs_time", "metric"]),
+    ("gapless_monthly_series", S.gapless_monthly_series, Q.GAPLESS_MONTHLY_SERIES_SQL, ["series_id", "month"]),
+    ("five_year_report_changes", S.five_year_report_changes, Q.FIVE_YEAR_REPORT_CHANGES_SQL,
+     ["series_id", "year", "figure"]),
 ]
 
 

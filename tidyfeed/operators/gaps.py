@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tidyfeed.operators import recurrence
 from tidyfeed.operators.readings import BUCKET, METRICS
-from tidyfeed.operators.scan import previous_two, running_sums
+from tidyfeed.operators.scan import last_two, previous_two, running_sums
 
 # The value the cleaning job gives a missing pe10: the printed mean of the original series.
 PE10_FILL = 16.851
@@ -53,6 +53,57 @@ def clean_series(current: DataFrame, by: Sequence[str] = ("series_id",),
                          {"pe10": PE10_FILL})
 
 
+def filled_values(current: DataFrame) -> DataFrame:
+    """Every missing metric value of the current readings with what the cleaning job puts there.
+
+    ``current`` holds the delivered texts too (``readings.current_readings_bucketed(texts=True)``).
+    One row per gap: ``raw_text`` as delivered (null, or text that is no number), ``filled_value``
+    (null where the gap stays) and the ``rule``. A row carries its gaps through the fill as one short
+    list, so nothing is joined back to the readings.
+    """
+    gap = F.filter(F.array(*[
+        F.when(F.col(m).isNull(), F.struct(F.lit(m).alias("metric"), F.col(f"{m}_text").alias("raw_text")))
+        for m in METRICS]), lambda g: g.isNotNull())
+    marked = current.withColumn("_gaps", gap).drop(*[f"{m}_text" for m in METRICS])
+    cleaned = clean_series(marked).where(F.size("_gaps") > 0)
+    values = F.create_map(*[c for m in METRICS for c in (F.lit(m), F.col(m))])
+    rows = cleaned.select("series_id", "obs_time", values.alias("_values"), F.explode("_gaps").alias("g")).select(
+        "series_id", "obs_time", "g.metric", "g.raw_text", F.col("_values")[F.col("g.metric")].alias("filled_value"))
+    rule = (F.when(F.col("filled_value").isNull(), "unfilled").when(F.col("metric") == "pe10", "constant")
+            .otherwise("running_mean"))
+    return rows.withColumn("rule", rule)
+
+
+def gapless_months(current: DataFrame, metrics: Sequence[str] = METRICS, by: Sequence[str] = ("series_id",),
+                   time_col: str = "obs_time") -> DataFrame:
+    """One row per calendar month from the first to the last reading of each series, absent months too.
+
+    A metric's monthly reading is the mean of its values in that month. A month without one is a hole
+    and becomes the mean of the two latest monthly readings before it (of one, if there is only one).
+    Plugged values are not readings, so a run of holes gets one value. ``rows`` counts the month's
+    readings and ``plugged`` the holes that got a value.
+
+    Readings are averaged before they are sorted, so a window holds a row per month at most.
+    """
+    by = list(by)
+    months = current.groupBy(*by, F.trunc(time_col, "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("rows"), *[F.avg(m).alias(m) for m in metrics])
+    w = Window.partitionBy(*by).orderBy("month")
+    # Each month present creates the absent ones that follow it.
+    until = F.coalesce(F.add_months(F.lead("month").over(w), -1), F.col("month"))
+    spread = months.withColumn("_until", until).select(
+        "*", F.posexplode(F.sequence("month", "_until", F.expr("interval 1 month"))).alias("_i", "_month"))
+    real = F.col("_i") == 0
+    every = spread.select(*by, F.col("_month").alias("month"), F.when(real, F.col("rows")).otherwise(0).alias("rows"),
+                          *[F.when(real, F.col(m)).alias(m) for m in metrics])
+    pairs = every.withColumns({f"_pr_{m}": last_two(m, w)[0] for m in metrics})
+    earlier = pairs.withColumns({f"_lp_{m}": last_two(m, w)[1] for m in metrics})
+    plug = {m: F.coalesce((F.col(f"_lp_{m}.a") + F.col(f"_lp_{m}.b")) / 2, F.col(f"_lp_{m}.a")) for m in metrics}
+    plugged = sum((F.col(m).isNull() & plug[m].isNotNull()).cast("bigint") for m in metrics)
+    return earlier.select(*by, "month", *[F.coalesce(F.col(m), plug[m]).alias(m) for m in metrics], "rows",
+                          plugged.alias("plugged"))
+
+
 def series_totals(df: DataFrame, values: Mapping[str, object], by: Sequence[str] = ("series_id",)
                   ) -> DataFrame:
     """Attach per-series aggregates to every row without a per-series window over rows.

@@ -8,6 +8,8 @@ observation time; the audits explain what was resolved on the way.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,26 +51,54 @@ def typed_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def current_readings_bucketed(readings: DataFrame, bucket_hours: int = 1) -> DataFrame:
+def _dealt(readings: DataFrame, bucket_hours: int = 1) -> DataFrame:
+    """Landed rows that name a time, hash-partitioned by (series_id, bucket).
+
+    Only the observation time is parsed before the shuffle (it is part of the key); metric texts
+    travel as landed, as they are about as small as doubles.
+    """
+    return (readings
+            .select("series_id", parse_obs_time("obs_date").alias("obs_time"), *METRICS,
+                    "batch_id", "line_no", "loaded_at")
+            .where(F.col("obs_time").isNotNull())
+            .withColumn(BUCKET, time_bucket("obs_time", bucket_hours))
+            .repartition("series_id", BUCKET))
+
+
+def _version():
+    """A landed row in the order in which versions of a series and time replace each other."""
+    return F.struct("loaded_at", "batch_id", "line_no", *METRICS)
+
+
+def current_readings_bucketed(readings: DataFrame, bucket_hours: int = 1, texts: bool = False) -> DataFrame:
     """Current readings plus the internal bucket column, hash-partitioned by
     (series_id, bucket) so the ordered scans that follow need no further shuffle of rows.
 
     Of all versions of a series and time the one latest by loaded_at, then batch_id, then
-    line_no wins; exact copies are identical and collapse. Only the observation time is
-    parsed before the shuffle (it is part of the key); metric texts travel as landed (they
-    are about as small as doubles) and only the winning version's texts are parsed.
+    line_no wins; exact copies are identical and collapse. Only the winning version's texts are
+    parsed. With ``texts`` they are kept beside the values, as ``<metric>_text``.
     """
-    keyed = (readings
-             .select("series_id", parse_obs_time("obs_date").alias("obs_time"), *METRICS,
-                     "batch_id", "line_no", "loaded_at")
-             .where(F.col("obs_time").isNotNull())
-             .withColumn(BUCKET, time_bucket("obs_time", bucket_hours))
-             .repartition("series_id", BUCKET))
-    latest = F.max(F.struct("loaded_at", "batch_id", "line_no", *METRICS)).alias("v")
-    cur = keyed.groupBy("series_id", BUCKET, "obs_time").agg(latest)
+    cur = _dealt(readings, bucket_hours).groupBy("series_id", BUCKET, "obs_time").agg(F.max(_version()).alias("v"))
     return cur.select("series_id", "obs_time", *[parse_number(F.col(f"v.{m}")).alias(m) for m in METRICS],
                       F.col("v.batch_id").alias("batch_id"), F.col("v.loaded_at").alias("loaded_at"),
-                      BUCKET)
+                      BUCKET, *[F.col(f"v.{m}").alias(f"{m}_text") for m in METRICS if texts])
+
+
+def reading_editions(readings: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """Current readings as they stood before ``cutoff`` and as they stand now, in one pass.
+
+    ``edition`` is ``old`` (only rows loaded before the cutoff count) or ``new`` (all rows). Series
+    that received nothing since the cutoff are left out: both editions would be the same.
+    """
+    moved = readings.where(F.col("loaded_at") >= F.lit(cutoff).cast("timestamp_ntz")).select("series_id").distinct()
+    early = F.when(F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz"), _version())
+    both = (_dealt(readings.join(moved, "series_id", "left_semi")).groupBy("series_id", BUCKET, "obs_time")
+            .agg(F.max(early).alias("old"), F.max(_version()).alias("new")))
+    stacked = both.select("series_id", "obs_time", BUCKET, F.explode(F.array(*[
+        F.struct(F.lit(e).alias("edition"), F.col(e).alias("v")) for e in ("old", "new")])).alias("e"))
+    return stacked.where("e.v is not null").select(
+        F.col("e.edition").alias("edition"), "series_id", "obs_time",
+        *[parse_number(F.col(f"e.v.{m}")).alias(m) for m in METRICS], BUCKET)
 
 
 def current_readings(readings: DataFrame) -> DataFrame:

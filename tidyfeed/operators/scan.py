@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidyfeed.operators.readings import BUCKET
@@ -58,6 +58,14 @@ def running_sums(df: DataFrame, values: Mapping[str, Column], by: Sequence[str]
     return out.drop("_pn", *[f"_ps_{n}" for n in names], *[f"_ls_{n}" for n in names])
 
 
+def last_two(metric: str, window: WindowSpec) -> tuple[Column, Column]:
+    """The pair (a, b) that a row adds, of its own value of ``metric`` and the one before it, and then
+    how to look up the latest such pair before a row. ``window`` orders the rows of a group."""
+    before = window.rowsBetween(Window.unboundedPreceding, -1)
+    pair = F.when(F.col(metric).isNotNull(), F.struct(F.col(metric).alias("a"), F.last(metric, ignorenulls=True).over(before).alias("b")))
+    return pair, F.last(f"_pr_{metric}", ignorenulls=True).over(before)
+
+
 def previous_two(df: DataFrame, metrics: Sequence[str], by: Sequence[str] = ("series_id",),
                  order: str = "obs_time") -> DataFrame:
     """For each metric ``m`` add ``_p1_m`` and ``_p2_m``: the latest and second-latest non-null
@@ -66,19 +74,10 @@ def previous_two(df: DataFrame, metrics: Sequence[str], by: Sequence[str] = ("se
     by = list(by)
     keys = [*by, BUCKET]
     w = Window.partitionBy(*keys).orderBy(order)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-
     # At each reading: the reading and the reading before it inside the bucket.
-    stage1 = df.withColumns({
-        f"_pr_{m}": F.when(F.col(m).isNotNull(),
-                           F.struct(F.col(m).alias("a"),
-                                    F.last(m, ignorenulls=True).over(before).alias("b")))
-        for m in metrics
-    })
+    stage1 = df.withColumns({f"_pr_{m}": last_two(m, w)[0] for m in metrics})
     # At each row: the latest such pair strictly before it inside the bucket.
-    stage2 = stage1.withColumns({
-        f"_lp_{m}": F.last(f"_pr_{m}", ignorenulls=True).over(before) for m in metrics
-    })
+    stage2 = stage1.withColumns({f"_lp_{m}": last_two(m, w)[1] for m in metrics})
 
     # Per bucket: its last reading and the one before (within the bucket).
     per_bucket = stage1.groupBy(*keys).agg(*[

@@ -8,6 +8,8 @@ fills and scans then run without moving rows again.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,6 +142,41 @@ def chart_feed_job(spark: SparkSession, base: str, out: str, fmt: str = "json",
     return feed
 
 
+def filled_values(spark: SparkSession, base: str) -> DataFrame:
+    """Every missing metric value with its delivered text, what the cleaning job fills in, and the rule."""
+    return gaps.filled_values(rd.current_readings_bucketed(read_table(spark, base, "readings"), texts=True))
+
+
+def gapless_monthly_series(spark: SparkSession, base: str) -> DataFrame:
+    """Every series with one row per calendar month, holes plugged from the previous two monthly readings."""
+    return gaps.gapless_months(_current(spark, base))
+
+
+def gapless_monthly_job(spark: SparkSession, base: str, out: str, mode: str = "error") -> DataFrame:
+    """Write the gap-free monthly series as a parquet table."""
+    months = gapless_monthly_series(spark, base)
+    months.write.mode(mode).parquet(out)
+    return months
+
+
+def gapless_monthly_run(spark: SparkSession, base: str) -> DataFrame:
+    """Write the gap-free monthly series into a fresh folder and return what was written."""
+    out = run_dir(spark, "gapless-monthly")
+    months = gapless_monthly_job(spark, base, out)
+    return spark.read.schema(months.schema).parquet(out)
+
+
+def five_year_report_changes(spark: SparkSession, base: str,
+                             since: dt.datetime = dt.datetime(2026, 1, 1)) -> DataFrame:
+    """Figures of the five-year report that late batches and revisions have changed since a time.
+
+    An earlier year that lands late moves all later groups of its series, so all their figures show.
+    """
+    by = ["edition", "series_id"]
+    cleaned = gaps.clean_series(rd.reading_editions(read_table(spark, base, "readings"), since), by)
+    return periods.report_changes(periods.five_year_report(periods.yearly_avg(cleaned, by=by), by=by))
+
+
 def clean_series_prev2(spark: SparkSession, base: str) -> DataFrame:
     """Each null becomes the mean of the two latest observed values before it."""
     return gaps.fill_prev2_mean(_current(spark, base)).select(*SERIES_COLUMNS)

@@ -323,3 +323,50 @@ r AS (
   FROM r JOIN num n ON n.series_id = r.series_id AND n.i = r.i + 1
 )
 SELECT series_id, obs_time, {", ".join(f"x_{m} AS {m}" for m in METRICS)} FROM r"""
+
+FILLED_VALUES_SQL = f"""WITH {CLEAN_CTE},
+texts AS (
+  SELECT series_id, {_time('obs_date')} AS obs_time, {_M} FROM readings WHERE {_time('obs_date')} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY series_id, {_time('obs_date')}
+                             ORDER BY loaded_at DESC, batch_id DESC, line_no DESC) = 1
+)
+{" UNION ALL ".join(f"""SELECT series_id, obs_time, '{m}' AS metric, texts.{m} AS raw_text, clean.{m} AS filled_value,
+  CASE WHEN clean.{m} IS NULL THEN 'unfilled' ELSE '{"constant" if m == "pe10" else "running_mean"}' END AS rule
+  FROM cur JOIN texts USING (series_id, obs_time) JOIN clean USING (series_id, obs_time) WHERE cur.{m} IS NULL""" for m in METRICS)}"""
+
+_PLUG = {m: f"""(SELECT AVG(v) FROM (SELECT p.{m} AS v FROM months p WHERE p.series_id = e.series_id
+  AND p.month < e.month AND p.{m} IS NOT NULL ORDER BY p.month DESC LIMIT 2))""" for m in METRICS}
+
+GAPLESS_MONTHLY_SERIES_SQL = f"""WITH {CURRENT_CTE},
+months AS (
+  SELECT series_id, CAST(date_trunc('month', obs_time) AS DATE) AS month, COUNT(*) AS n,
+         {_list("AVG({m}) AS {m}")}
+  FROM cur GROUP BY series_id, date_trunc('month', obs_time)
+),
+every AS (
+  SELECT series_id, CAST(unnest(generate_series(MIN(month), MAX(month), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM months GROUP BY series_id
+),
+holes AS (
+  SELECT e.series_id, e.month, {", ".join(f"m.{x}, CASE WHEN m.{x} IS NULL THEN {_PLUG[x]} END AS plug_{x}" for x in METRICS)},
+         COALESCE(m.n, 0) AS rows
+  FROM every e LEFT JOIN months m ON m.series_id = e.series_id AND m.month = e.month
+)
+SELECT series_id, month, {_list("COALESCE({m}, plug_{m}) AS {m}")}, rows,
+       {_list("(plug_{m} IS NOT NULL)::BIGINT", " + ")} AS plugged
+FROM holes"""
+
+
+def _report_sql(rows: str) -> str:
+    return f"WITH {REPORT_CTE} SELECT * FROM report".replace("FROM readings", f"FROM (SELECT * FROM readings WHERE {rows})")
+
+
+_FIGURES = " UNION ALL ".join(
+    f"SELECT series_id, year, '{PERIOD_NAMES[m]}' AS figure, {PERIOD_NAMES[m]} AS value FROM {{report}}" for m in METRICS)
+
+FIVE_YEAR_REPORT_CHANGES_SQL = f"""WITH before AS ({_report_sql("loaded_at < TIMESTAMP '2026-01-01'")}),
+after AS ({_report_sql("true")}),
+a AS ({_FIGURES.format(report="before")}), b AS ({_FIGURES.format(report="after")})
+SELECT series_id, year, figure, a.value AS old_value, b.value AS new_value,
+       CASE WHEN a.value IS NULL THEN 'added' WHEN b.value IS NULL THEN 'removed' ELSE 'revised' END AS change
+FROM a FULL JOIN b USING (series_id, year, figure) WHERE a.value IS DISTINCT FROM b.value"""
