@@ -37,6 +37,9 @@ CASES = [
     ("duplicate_deliveries", Fd.duplicate_deliveries, Q.DUPLICATE_DELIVERIES_SQL, ["file_id"]),
     ("missing_deliveries", Fd.missing_deliveries, Q.MISSING_DELIVERIES_SQL, ["feed_name", "business_date"]),
     ("late_files", Fd.late_files, Q.LATE_FILES_SQL, ["file_id"]),
+    ("validation_run_summary", Fd.validation_run_summary, Q.VALIDATION_RUN_SUMMARY_SQL, ["run_month"]),
+    ("student_results", Fd.student_results, Q.STUDENT_RESULTS_SQL, ["feed_name", "student_id"]),
+    ("contract_drafts", Fd.contract_drafts, Q.CONTRACT_DRAFTS_SQL, ["feed_name", "contract_id"]),
 ]
 
 

@@ -23,6 +23,7 @@ def test_records_with_stray_unclosed_and_long_quotes(spark):
         3: [f'1,"{long}",x', "2,b,y"],
         4: ["1,a", '2,"open', "3,c", "4,d"],
         5: ['"a ""b"" c",d', '"x"y,"', '",z'],
+        6: ['"a,b"x,c', '"a"b"c",', '"",""""'],
     }
     rows = [(f, n, line) for f, lines in files.items() for n, line in enumerate(lines, 1)]
     got = {}
@@ -32,7 +33,8 @@ def test_records_with_stray_unclosed_and_long_quotes(spark):
     assert got[2] == {1: ["1", "two\nlines, here", "x"], 2: ["2", "b", "y"]}
     assert got[3] == {1: ["1", long, "x"], 2: ["2", "b", "y"]}
     assert got[4][1] == ["1", "a"] and set(got[4]) == {1, 2}
-    assert got[5] == {1: ['a "b" c', "d"], 2: ['"x"y', "\n", "z"]}
+    assert got[5] == {1: ['a "b" c', "d"], 2: ["xy", "\n", "z"]}
+    assert got[6] == {1: ["a,bx", "c"], 2: ['ab"c"', ""], 3: ["", '"']}
 
 
 def test_large_means_round_to_themselves(spark):

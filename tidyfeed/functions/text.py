@@ -17,9 +17,11 @@ NUMBER_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 INT_PATTERN = r"\A[+-]?[0-9]+\z"
 # A cell of ASCII digits only: no sign, point, space or other scripts' digits.
 DIGITS_PATTERN = r"\A[0-9]+\z"
-# One CSV cell followed by its comma: a quoted cell (doubled quotes inside) or plain text.
-# Possessive repeats keep long cells from deepening the regex engine's stack.
-CSV_CELL_PATTERN = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# One CSV cell followed by its comma: a quoted cell (doubled quotes inside), perhaps with more text after
+# its closing quote, or plain text. Possessive repeats keep long cells from deepening the regex engine's stack.
+CSV_CELL_PATTERN = r'("(?:[^"]++|"")*+"[^,]*+|[^,]*+),'
+# The two parts of a quoted cell: what stands between its quotes, and after them.
+QUOTED_CELL_PATTERN = r'(?s)\A"((?:[^"]++|"")*+)"(.*)\z'
 # A line whose last cell starts with a quote that the line does not close.
 OPEN_CELL_PATTERN = (r'\A(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+)?+,)*+"(?:[^"]++|"")*+\z')
 
@@ -89,16 +91,18 @@ def csv_cells(record: Column | str) -> Column:
     """Split one CSV record into its cell values.
 
     Cells are comma separated; a cell that starts with a quote runs to its closing quote and
-    a doubled quote inside stands for one quote. Quotes are removed, nothing is trimmed, and
-    an empty record has no cells.
+    a doubled quote inside stands for one quote. Text between the closing quote and the next
+    comma belongs to the cell as it is. Quotes around a cell are removed, nothing is trimmed,
+    and an empty record has no cells.
     """
     rec = _col(record)
     raw = F.regexp_extract_all(F.concat(rec, F.lit(",")), F.lit(CSV_CELL_PATTERN), 1)
     unquoted = F.transform(
         raw,
         lambda x: F.when(
-            (F.length(x) >= 2) & x.startswith('"') & x.endswith('"'),
-            F.replace(x.substr(F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"')),
+            x.startswith('"') & x.rlike(QUOTED_CELL_PATTERN),
+            F.concat(F.replace(F.regexp_extract(x, QUOTED_CELL_PATTERN, 1), F.lit('""'), F.lit('"')),
+                     F.regexp_extract(x, QUOTED_CELL_PATTERN, 2)),
         ).otherwise(x),
     )
     return F.when(rec == "", F.array().cast("array<string>")).otherwise(unquoted)

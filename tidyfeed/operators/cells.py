@@ -122,3 +122,22 @@ def student_marks(body: DataFrame, profiles: DataFrame, first_mark: int = 4,
         "file_id", "pos", cell_no.alias("cell_no"), "student_id", "first_name", "group_code",
         F.try_element_at("header_names", cell_no.cast("int")).alias("subject"),
         F.when(digits_only("value") & (number <= high), number.cast("int")).alias("mark"))
+
+
+def student_results(marks: DataFrame, files: DataFrame) -> DataFrame:
+    """One result per feed and student from all deliveries of its marks.
+
+    Of the rows of a feed, student and subject only the last delivered counts (by delivered_at, then
+    file_id, pos, cell_no), also if its mark is null: that withdraws an earlier mark. Name and group come
+    from the student's last row. Rows without a student id or subject are left out; text compares
+    exactly. Delivering the last file again changes nothing.
+    """
+    order = ["delivered_at", "file_id", "pos", "cell_no"]
+    rows = (marks.where("student_id != '' and subject != ''")
+            .join(files.select("file_id", "feed_name", "delivered_at"), "file_id"))
+    latest = rows.groupBy("feed_name", "student_id", "subject").agg(
+        F.max(F.struct(*order, "first_name", "group_code", "mark")).alias("last"))
+    return latest.groupBy("feed_name", "student_id").agg(
+        F.max("last").alias("last"), F.count(F.lit(1)).alias("subjects"),
+        F.count("last.mark").alias("marks"), F.avg("last.mark").alias("mean_mark")).select(
+        "feed_name", "student_id", "last.first_name", "last.group_code", "subjects", "marks", "mean_mark")

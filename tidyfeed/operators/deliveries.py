@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidyfeed.operators.layout import REASONS
 from tidyfeed.operators.records import distinct_lines
 
 
@@ -74,3 +75,11 @@ def duplicate_deliveries(files: DataFrame, lines: DataFrame) -> DataFrame:
                   .select("file_id").distinct())
     confirmed = candidates.join(mismatched, "file_id", "left_anti")
     return confirmed.select("file_id", "feed_name", "original_file_id", "delivered_at")
+
+
+def run_summary(log: DataFrame) -> DataFrame:
+    """Files judged, passed and rejected by reason, and error findings, per ``run_id`` of the validation log."""
+    return log.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("files"), F.count_if("passed").alias("passed"),
+        *[F.count_if(F.col("reason") == reason).alias(reason) for reason in REASONS],
+        F.sum("errors").alias("errors"))

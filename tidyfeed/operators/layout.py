@@ -14,7 +14,7 @@ aggregates and joins on it reuse that partitioning. A verdict depends only on it
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyfeed.functions.text import parse_int_text
@@ -24,34 +24,37 @@ from tidyfeed.operators.contracts import CONTRACT_KEYS, PREAMBLE_KEYS
 REASONS = ["no_contract", "too_short", "bad_preamble", "structure_mismatch", "preamble_mismatch"]
 
 
-def file_profiles(records: DataFrame, files_with_contract: DataFrame, strict: bool = False) -> DataFrame:
-    """One row per file: contract_id, header_pos, footer_pos, n_columns, n_records, header_names.
-
-    ``files_with_contract`` is ``contracts.contract_as_of`` output. Files without records get
-    header_pos 0, footer_pos 0, n_columns null, n_records 0, header_names null. With
-    ``strict`` the record count covers the true body (header_pos < pos < footer_pos).
-    """
-    n_expected = files_with_contract.select(
-        "file_id", parse_int_text("no_of_columns").alias("_n"))
+def _measured(records: DataFrame, header_cells: Column, strict: bool = False) -> DataFrame:
+    """The measures of every file that has records; its header is the first record with exactly
+    ``header_cells`` non-empty cells. ``_ncol``, the width of record 5, may be used in it."""
     w = Window.partitionBy("file_id")
-    marked = records.join(n_expected, "file_id").withColumns({
-        "_hpos": F.min(F.when(F.col("nonempty") == F.col("_n"), F.col("pos"))).over(w),
-        "_ncol": F.max(F.when(F.col("pos") == 5, F.col("width"))).over(w),
-    })
+    marked = records.withColumn("_ncol", F.max(F.when(F.col("pos") == 5, F.col("width"))).over(w)).withColumn(
+        "_hpos", F.min(F.when(F.col("nonempty") == header_cells, F.col("pos"))).over(w))
     hpos = F.coalesce(F.col("_hpos"), F.lit(0))
     if strict:
-        last = F.max("pos").over(w)
-        marked = marked.withColumn("_last", last)
+        marked = marked.withColumn("_last", F.max("pos").over(w))
         in_count = (F.col("pos") > hpos) & (F.col("pos") < F.col("_last"))
     else:
         in_count = F.col("pos") >= hpos + 2
-    measured = marked.groupBy("file_id").agg(
+    return marked.groupBy("file_id").agg(
         F.max(hpos).alias("header_pos"),
         F.max("pos").alias("footer_pos"),
         F.max("_ncol").alias("n_columns"),
         F.count_if(in_count & (F.col("width") == F.col("_ncol"))).alias("n_records"),
         F.max(F.when(F.col("pos") == F.col("_hpos"), F.col("cells"))).alias("header_names"),
     )
+
+
+def file_profiles(records: DataFrame, files_with_contract: DataFrame, strict: bool = False) -> DataFrame:
+    """One row per file: contract_id, header_pos, footer_pos, n_columns, n_records, header_names.
+
+    ``files_with_contract`` is ``contracts.contract_as_of`` output. Files without records get
+    header_pos 0, footer_pos 0, n_columns null, n_records 0, header_names null. With
+    ``strict`` the record count covers the true body (header_pos < pos < footer_pos).
+    """
+    n_expected = files_with_contract.select(
+        "file_id", parse_int_text("no_of_columns").alias("_n"))
+    measured = _measured(records.join(n_expected, "file_id"), F.col("_n"), strict)
     return files_with_contract.select("file_id", "contract_id").join(measured, "file_id", "left").select(
         "file_id", "contract_id",
         F.coalesce(F.col("header_pos"), F.lit(0)).cast("bigint").alias("header_pos"),
@@ -160,3 +163,29 @@ def feed_verdicts(files_with_contract: DataFrame, profiles: DataFrame, preambles
     return judged.select(
         "file_id", "feed_name", "contract_id", "structure_ok", "preamble_ok",
         (F.col("structure_ok") & F.col("preamble_ok")).alias("passed"), reason.alias("reason"))
+
+
+def contract_drafts(records: DataFrame, files_with_contract: DataFrame) -> DataFrame:
+    """The layout that most files of a feed and contract version really have, as a contract text.
+
+    A file is measured without its contract: its header is the first record with as many non-empty
+    cells as record 5 is wide. Files with fewer than five records don't count. Of layouts with equally
+    many files the one with the smallest header position wins, then footer, columns, records.
+    ``agrees`` tells whether the contract in force, read as integers, states the drafted layout.
+
+    Files are counted by layout first, so a feed that sends a third of them is a few rows by then.
+    """
+    measures = dict(zip(CONTRACT_KEYS, ["header_pos", "footer_pos", "n_columns", "n_records"]))
+    layouts = (_measured(records, F.col("_ncol")).where("footer_pos >= 5")
+               .join(files_with_contract.select("file_id", "feed_name", "contract_id", *CONTRACT_KEYS), "file_id")
+               .groupBy("feed_name", "contract_id", *measures.values())
+               .agg(F.count(F.lit(1)).alias("n"), *[F.max(parse_int_text(k)).alias(k) for k in CONTRACT_KEYS]))
+    most = F.min(F.struct((-F.col("n")).alias("n"), *measures.values())).alias("draft")
+    groups = layouts.groupBy("feed_name", "contract_id").agg(
+        F.sum("n").alias("files"), most, *[F.max(k).alias(k) for k in CONTRACT_KEYS])
+    text = F.to_json(F.struct(*[F.col(f"draft.{m}").cast("string").alias(k) for k, m in measures.items()]))
+    same = F.lit(True)
+    for key, measure in measures.items():
+        same = same & F.col(key).eqNullSafe(F.col(f"draft.{measure}"))
+    return groups.select("feed_name", "contract_id", "files", (-F.col("draft.n")).alias("matching"),
+                         text.alias("config_text"), same.alias("agrees"))

@@ -204,6 +204,36 @@ def validation_log_run(spark: SparkSession, base: str) -> DataFrame:
     return _logged(validation_log(spark, base), "files")
 
 
+def monthly_validation_job(spark: SparkSession, base: str, log_path: str) -> DataFrame:
+    """Validate the files of every month as a run of its own, and return the log's rows of all runs.
+
+    A run covers the files delivered in its month and has that month (``2025-01``) as its id. A verdict
+    depends on its file alone, so all runs are judged in one pass and appended together.
+    """
+    run = FeedRun(spark, base)
+    log = validation_log(spark, base, run)
+    month = F.date_format("delivered_at", "yyyy-MM")
+    append_validation_log(log.join(run.files.select("file_id", month.alias("run_id")), "file_id"), log_path, F.col("run_id"))
+    return read_validation_log(log, log_path)
+
+
+def validation_run_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Validate month by month into a new log, and sum up every run from what the log holds."""
+    log = monthly_validation_job(spark, base, run_dir(spark, "monthly-validation-log"))
+    return deliveries.run_summary(log).select(F.to_date("run_id", "yyyy-MM").alias("run_month"), "*").drop("run_id")
+
+
+def contract_drafts(spark: SparkSession, base: str) -> DataFrame:
+    """The layout each feed's files really have, per contract version, as a contract text."""
+    run = FeedRun(spark, base)
+    return layout.contract_drafts(run.records, run.files_with_contract)
+
+
+def student_results(spark: SparkSession, base: str) -> DataFrame:
+    """One result per feed and student, each subject counted once however often it was delivered."""
+    return cells.student_results(student_marks(spark, base), read_table(spark, base, "feed_files"))
+
+
 def feed_verdicts_run(spark: SparkSession, base: str) -> DataFrame:
     """Judge every delivered file and log the verdicts."""
     return _logged(feed_verdicts(spark, base), "verdicts")

@@ -3,7 +3,10 @@ landed tables. Written the plain single-machine way; tests run both and compare.
 
 from __future__ import annotations
 
-_CELL = r'("(?:[^"]|"")*"|[^,]*),'
+from tidyfeed.operators.layout import REASONS
+
+_CELL = r'("(?:[^"]|"")*"[^,"]?[^,]*|[^,]*),'
+_QUOTED = r'^"((?:[^"]|"")*)"($|[^"].*$)'
 _PAIR = r'"[^"]*"\s*:\s*"[^"]*"'
 _CONFIG = rf"\s*\{{\s*(?:{_PAIR}(?:\s*,\s*{_PAIR})*\s*,?\s*)?\}}\s*"
 _KEYS = ["header_record_position", "footer_record_position", "no_of_columns", "no_of_records"]
@@ -60,8 +63,9 @@ rc AS (
   SELECT file_id, pos,
          CASE WHEN txt = '' THEN []::VARCHAR[] ELSE list_transform(
            regexp_extract_all(txt || ',', '{_CELL}', 1),
-           lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
-                          THEN replace(x[2:length(x) - 1], '""', '"') ELSE x END) END AS cells
+           lambda x: CASE WHEN regexp_matches(x, '{_QUOTED}', 's')
+                          THEN replace(regexp_extract(x, '{_QUOTED}', 1, 's'), '""', '"')
+                               || regexp_extract(x, '{_QUOTED}', 2, 's') ELSE x END) END AS cells
   FROM rt
 ),
 recs AS (
@@ -291,3 +295,53 @@ SELECT fc.file_id, fc.file_name, COALESCE(pm.preamble, MAP {{}})::MAP(VARCHAR, V
        prof.header_names AS column_names, v.passed, v.reason, COALESCE(e.errors, 0) AS errors
 FROM fc JOIN prof USING (file_id) JOIN verdicts v USING (file_id)
 LEFT JOIN pm USING (file_id) LEFT JOIN e USING (file_id)"""
+
+VALIDATION_RUN_SUMMARY_SQL = f"""WITH log AS ({VALIDATION_LOG_SQL})
+SELECT CAST(date_trunc('month', f.delivered_at) AS DATE) AS run_month, COUNT(*) AS files,
+       COUNT(*) FILTER (WHERE passed) AS passed,
+       {", ".join(f"COUNT(*) FILTER (WHERE reason = '{r}') AS {r}" for r in REASONS)}, SUM(errors)::BIGINT AS errors
+FROM log JOIN feed_files f USING (file_id) GROUP BY 1"""
+
+STUDENT_RESULTS_SQL = f"""WITH marks AS ({STUDENT_MARKS_SQL}),
+delivered AS (
+  SELECT m.*, f.feed_name, f.delivered_at FROM marks m JOIN feed_files f USING (file_id)
+  WHERE student_id <> '' AND subject <> ''
+),
+latest AS (
+  SELECT * FROM delivered QUALIFY row_number() OVER (
+    PARTITION BY feed_name, student_id, subject ORDER BY delivered_at DESC, file_id DESC, pos DESC, cell_no DESC) = 1
+),
+last_row AS (
+  SELECT * FROM delivered QUALIFY row_number() OVER (
+    PARTITION BY feed_name, student_id ORDER BY delivered_at DESC, file_id DESC, pos DESC, cell_no DESC) = 1
+)
+SELECT feed_name, student_id, ANY_VALUE(r.first_name) AS first_name, ANY_VALUE(r.group_code) AS group_code,
+       COUNT(*) AS subjects, COUNT(l.mark) AS marks, AVG(l.mark) AS mean_mark
+FROM latest l JOIN last_row r USING (feed_name, student_id) GROUP BY feed_name, student_id"""
+
+CONTRACT_DRAFTS_SQL = f"""WITH {CONTRACTS_CTE}, {RECORDS_CTE},
+size AS (
+  SELECT file_id, MAX(pos) AS footer, MAX(width) FILTER (WHERE pos = 5) AS columns FROM recs GROUP BY file_id
+),
+head AS (
+  SELECT s.*, COALESCE((SELECT MIN(pos) FROM recs r WHERE r.file_id = s.file_id AND r.nonempty = s.columns), 0) AS header
+  FROM size s WHERE s.footer >= 5
+),
+measured AS (
+  SELECT h.*, (SELECT COUNT(*) FROM recs r WHERE r.file_id = h.file_id AND r.pos >= h.header + 2
+               AND r.width = h.columns) AS records FROM head h
+),
+counted AS (
+  SELECT feed_name, contract_id, header, footer, columns, records, COUNT(*) AS n
+  FROM measured JOIN fc USING (file_id) GROUP BY ALL
+),
+best AS (
+  SELECT *, SUM(n) OVER (PARTITION BY feed_name, contract_id) AS files FROM counted
+  QUALIFY row_number() OVER (PARTITION BY feed_name, contract_id ORDER BY n DESC, header, footer, columns, records) = 1
+)
+SELECT b.feed_name, b.contract_id, b.files::BIGINT AS files, b.n AS matching,
+       '{{"header_record_position":"' || header || '","footer_record_position":"' || footer || '","no_of_columns":"'
+       || columns || '","no_of_records":"' || records || '"}}' AS config_text,
+       COALESCE({_int('pc.header_record_position')} = header AND {_int('pc.footer_record_position')} = footer
+                AND {_int('pc.no_of_columns')} = columns AND {_int('pc.no_of_records')} = records, false) AS agrees
+FROM best b LEFT JOIN pc ON pc.contract_id = b.contract_id"""

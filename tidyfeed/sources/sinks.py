@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,22 +46,26 @@ def _flatten_for_log(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def append_validation_log(report: DataFrame, path: str, run_id: str) -> None:
-    """Append one run's log rows to the parquet validation log, tagged with ``run_id``.
+def append_validation_log(report: DataFrame, path: str, run_id: str | Column) -> None:
+    """Append log rows to the parquet validation log, tagged with the ``run_id`` they belong to.
 
-    The whole run is one append (one write per run, not per finding); earlier runs are kept.
+    The whole run is one append (one write per run, not per finding); earlier runs are kept. With a
+    column as ``run_id`` the rows of many runs go in one append.
     """
     (_flatten_for_log(report)
      .withColumn("run_id", F.lit(run_id))
      .withColumn("logged_at", F.current_timestamp())
+     .hint("rebalance", F.col("run_id"))
      .write.mode("append").partitionBy("run_id").parquet(path))
 
 
-def read_validation_log(report: DataFrame, path: str, run_id: str) -> DataFrame:
-    """The rows of one run as the log holds them, with the columns of ``report``."""
+def read_validation_log(report: DataFrame, path: str, run_id: str | None = None) -> DataFrame:
+    """The rows of one run as the log holds them, with the columns of ``report``; without ``run_id``
+    those of all runs, with their ids."""
     fields = _flatten_for_log(report).schema.fields
     schema = T.StructType([*fields, T.StructField("run_id", T.StringType())])
-    written = report.sparkSession.read.schema(schema).parquet(path).where(F.col("run_id") == run_id)
-    return written.select(*[
+    written = report.sparkSession.read.schema(schema).parquet(path)
+    written = written if run_id is None else written.where(F.col("run_id") == run_id)
+    return written.select(*["run_id"] * (run_id is None), *[
         F.map_from_entries(f.name).alias(f.name) if isinstance(f.dataType, T.MapType) else f.name
         for f in report.schema.fields])
