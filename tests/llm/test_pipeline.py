@@ -30,7 +30,7 @@ def test_stages_hand_on_all_columns_and_take_effect(spark, scratch):
         if name != "packing":
             assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert not kept["quality classifier"] & set(range(63, 123)) and kept["quality classifier"] >= set(range(63))
-    assert kept["line dedup"] == kept["quality classifier"]
+    assert kept["line dedup"] == kept["quality classifier"] - {60}  # a mere copy, of which no line is left
     assert len({1, 61} & kept["near duplicates"]) == 1
     assert 62 not in kept["benchmark decontamination"] and kept["benchmark decontamination"] >= set(range(3, 60))
     assert kept["packing"] == kept["benchmark decontamination"]

@@ -72,15 +72,15 @@ def _without(text: Column, passages: Column) -> Column:
     return F.array_join(F.flatten(kept), "\n")
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = 200) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_chars: int = 200, keep_emptied: bool = True) -> DataFrame:
     """``docs`` with every later copy of a repeated line run cut out of ``text``.
 
     Documents count as ordered by ``doc_id``, lines by their place; within one document later
     copies go too. Lines are compared without surrounding spaces; blank lines between cut lines go
     with them. Repeats of less than ``min_chars`` stay, so common short lines are left alone.
 
-    All rows and columns are kept. Null and empty texts stay as they are. A text of which only blank
-    lines are left becomes empty, as do copies of ``min_chars`` or more. Rows that repeat both
+    All columns are kept. Null and empty texts stay as they are. A text of which only blank lines are
+    left becomes empty, as do copies of ``min_chars`` or more; without ``keep_emptied`` their rows go. Rows that repeat both
     id and text are one document and get the same text. Null ids come first.
     """
     rows = docs.select(F.struct("*").alias("row"))
@@ -90,5 +90,6 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 200) -> DataFrame:
     left = _without(F.col("row.text"), F.col("passages"))
     text = (F.when(F.col("passages").isNull(), F.col("row.text"))
             .when(F.btrim(left, F.lit(" \n")) == "", "").otherwise(left))
-    return (keyed.join(found.hint("shuffle_hash"), "row_key", "left")
-            .select(F.col("row").withField("text", text).alias("row")).select("row.*"))
+    cut = keyed.join(found.hint("shuffle_hash"), "row_key", "left").select(
+        F.col("row").withField("text", text).alias("row"), F.col("passages").isNotNull().alias("cut"))
+    return (cut if keep_emptied else cut.where("not cut or row.text != ''")).select("row.*")

@@ -15,6 +15,8 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
+from tidyfeed.llm.tasks import keep_for_step
+
 #: A lower-case letter (ASCII or Latin-1) followed by ASCII punctuation other than an apostrophe.
 _TAIL = re.compile(rb"(.*(?:[a-z]|\xc3[\xa0-\xb6\xb8-\xbf]))([!-&(-/:-@\[-`{-~]+)", re.S)
 _MARKS = frozenset(b"!#$%&()*+,-./:;<=>?@[\\]^_`{|}~\"")
@@ -122,5 +124,6 @@ class Pretokens:
 
 @lru_cache(maxsize=1)
 def pretokens(path: str) -> Pretokens:
-    """The table of this worker, shared by all tasks it runs."""
+    """The table of this worker, shared by all tasks that it runs for one step."""
+    keep_for_step(pretokens.cache_clear)
     return Pretokens(path)

@@ -13,8 +13,9 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidyfeed.llm.storage import stored
 from tidyfeed.llm.tasks import map_batches
@@ -53,6 +54,11 @@ def text_statistics(raw: bytes) -> list[float]:
     ]
 
 
+def _fold() -> Column:
+    """Which fifth of the documents a row belongs to; labels of fold 0 are never learned."""
+    return (F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5).cast("int").alias("fold")
+
+
 def statistics(docs: DataFrame) -> DataFrame:
     """(doc_id, held_fold, x): statistics of each document's whole text; one row per input row."""
 
@@ -62,8 +68,7 @@ def statistics(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1),
                                               pa.array(rows, pa.list_(pa.float64()))], ["doc_id", "fold", "x"])
 
-    fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), fold.cast("int").alias("fold"), "text")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _fold(), "text")
     return map_batches(rows, compute, "doc_id long, fold int, x array<double>")
 
 
@@ -198,14 +203,25 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0
 
     The model is the one of ``score_quality``; without any label every row stays.
     """
-    model = fit_quality(_labelled(statistics(docs), labels))
+    x = "_x"
+    while x in docs.columns:
+        x += "_"
     at = docs.columns.index("text")
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows and model is not None:
-                x = np.array([text_statistics(raw) for raw in text_bytes(batch.column(at))])
-                batch = batch.filter(pa.array(model.score(x) >= threshold))
-            yield batch
+            rows = pa.array([text_statistics(raw) for raw in text_bytes(batch.column(at))], pa.list_(pa.float64()))
+            yield batch.append_column(x, rows)
+
+    # Texts are measured once; the model then reads nothing but the measures.
+    schema = T.StructType([*docs.schema.fields, T.StructField(x, T.ArrayType(T.DoubleType()))])
+    table = stored(map_batches(docs, add, schema), "measured-documents")
+    model = fit_quality(_labelled(table.select(F.col("doc_id").cast("long").alias("doc_id"), _fold(), F.col(x).alias("x")), labels))
+    if model is None:
+        return table.drop(x)
+
+    @F.pandas_udf("double")
+    def score(rows: pd.Series) -> pd.Series:
+        return pd.Series(model.score(np.stack(rows)) if len(rows) else [], dtype="float64")
 
-    return map_batches(docs, keep, docs.schema)
+    return table.where(score(x) >= threshold).drop(x)

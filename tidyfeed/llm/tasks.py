@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 _shipped: set[str] = set()
@@ -25,7 +27,36 @@ def ship_package(spark: SparkSession) -> None:
         _shipped.add(context.applicationId)
 
 
+#: What this worker process keeps for the tasks of one step, as functions that let go of it.
+_kept: list[Callable[[], None]] = []
+_step = ""
+
+
+def keep_for_step(release: Callable[[], None]) -> None:
+    """Call ``release`` when this worker gets a task of another step.
+
+    Spark's worker processes outlive a step, and what they hold adds up over a long job.
+    """
+    _kept.append(release)
+
+
+def start_step(step: str) -> None:
+    """Let go of what tasks of other steps left in this worker."""
+    global _step
+    if step != _step:
+        while _kept:
+            _kept.pop()()
+        pa.default_memory_pool().release_unused()
+        _step = step
+
+
 def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     """``df.mapInArrow`` for functions that use this package's modules."""
     ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    step = uuid.uuid4().hex
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start_step(step)
+        yield from function(batches)
+
+    return df.mapInArrow(run, schema)
