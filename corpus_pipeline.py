@@ -24,8 +24,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Every document, without line runs that stood in an earlier one; a mere copy becomes empty."""
-    cut = remove_repeated_lines(docs)
+    """Documents without line runs that stood in an earlier one; a document of nothing else goes."""
+    cut = remove_repeated_lines(docs, keep_emptied=False)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
