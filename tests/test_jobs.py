@@ -62,24 +62,27 @@ def test_incremental_resumes_and_replays_without_change(spark, scratch, monkeypa
     batches = read_table(spark, base, "reading_batches")
     state = os.path.join(scratch, "state")
     # Apply the first half of the steps, as if the job stopped midway.
-    landing, steps = incremental.stage_landing(spark, readings, batches, state, 6)
-    for step in steps[: len(steps) // 2]:
-        incremental.apply_rows(spark, state, spark.read.parquet(landing).where(F.col("step") == step).drop("step"))
-        incremental.record_applied(spark, state, landing, step)
-    # Re-applying an applied step changes nothing.
+    steps = incremental.stage_landing(spark, readings, batches, state, 6)
+    for name, rows in steps[: len(steps) // 2]:
+        incremental.apply_rows(spark, state, rows, name)
+    # Re-applying an applied step changes nothing, under its name or another.
     before = incremental.read_cleaned(spark, state).toPandas()
-    incremental.apply_rows(spark, state, spark.read.parquet(landing).where(F.col("step") == 0).drop("step"))
+    for name in (steps[0][0], None):
+        incremental.apply_rows(spark, state, steps[0][1], name)
+        assert_same(incremental.read_cleaned(spark, state).toPandas(), before, KEY)
+    # Folding the changes changes nothing; neither do a change and a base that stop before they are complete.
+    incremental.fold_changes(spark, state)
     assert_same(incremental.read_cleaned(spark, state).toPandas(), before, KEY)
-    # A step that stops before its commit leaves the table as it was.
-    with monkeypatch.context() as stop:
-        stop.setattr(incremental, "_commit_path", lambda *_: os.path.join(scratch, "state", "commits-lost"))
-        incremental.apply_rows(spark, state, readings)
+    lost = spark.read.parquet(f"{state}/changes/{steps[0][0]}").withColumn("sp500", F.lit(-1.0))
+    unmarked = lost.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked.parquet(f"{state}/changes/stopped")
+    unmarked.parquet(f"{state}/bases/99999999-stopped/rows")
     assert_same(incremental.read_cleaned(spark, state).toPandas(), before, KEY)
     # Resume: the rest is applied once and the result equals the batch cleaning.
     final = incremental.incremental_clean_job(spark, readings, batches, state, 6)
     assert_same(final.toPandas(), S.clean_series(spark, base).toPandas(), KEY)
-    applied = spark.read.parquet(incremental.applied_path(state))
-    assert applied.select("batch_id").distinct().count() == applied.count()
+    applied = incremental.applied_batches(spark, state)
+    assert applied.select("batch_id").distinct().count() == applied.count() == readings.select("batch_id").distinct().count()
 
 
 def _stage(df, time_col, folder, pieces):
@@ -156,9 +159,9 @@ def test_upserts_take_one_batch_per_step(spark, monkeypatch):
     taken = []
     apply_rows = incremental.apply_rows
 
-    def watched(session, state_dir, rows):
+    def watched(session, state_dir, rows, name):
         taken.append([r["batch_id"] for r in rows.select("batch_id").distinct().collect()])
-        apply_rows(session, state_dir, rows)
+        apply_rows(session, state_dir, rows, name)
 
     monkeypatch.setattr(incremental, "apply_rows", watched)
     got = S.incremental_clean(spark, base).toPandas()

@@ -26,13 +26,8 @@ def chart_feed_sink(df: DataFrame, path: str, fmt: str = "json", mode: str = "er
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Write a parquet table partitioned by ``partition_cols``, replacing only the partitions
     present in ``df``: reloading the same input leaves the table unchanged."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_cols).parquet(path))
 
 
 def _flatten_for_log(df: DataFrame) -> DataFrame:

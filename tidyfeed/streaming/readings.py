@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidyfeed.operators.readings import METRICS, rejected_readings
-from tidyfeed.plans.incremental import apply_rows, read_state, series_part
+from tidyfeed.plans.incremental import apply_rows, fold_when_due, read_state, series_part
 
 READINGS_SCHEMA = ("series_id bigint, obs_date string, " + ", ".join(f"{m} string" for m in METRICS)
                    + ", batch_id bigint, line_no bigint, loaded_at timestamp_ntz")
@@ -56,14 +56,15 @@ def start_clean_stream(spark: SparkSession, landing: str, state_dir: str, quaran
 
     def each(batch: DataFrame, epoch_id: int) -> None:
         _overwrite_epoch(rejected_readings(batch), quarantine, epoch_id)
-        apply_rows(spark, state_dir, batch)
+        apply_rows(spark, state_dir, batch, f"epoch-{epoch_id:08d}")
+        fold_when_due(spark, state_dir)
 
     return _start(readings_stream(spark, landing, files_per_trigger), each, checkpoint, available_now)
 
 
 def yearly_from_state(state: DataFrame) -> DataFrame:
     """Yearly row count and means of current (unfilled) sp500 and pe10 per series."""
-    return state.groupBy("part", "series_id", "year").agg(
+    return state.groupBy("part", "series_id", F.year("obs_time").alias("year")).agg(
         F.count(F.lit(1)).alias("rows"), F.avg("sp500").alias("avg_sp500"),
         F.avg("pe10").alias("avg_pe10"))
 
@@ -74,17 +75,10 @@ def start_yearly_stream(spark: SparkSession, landing: str, state_dir: str, out:
     """Yearly means over current readings, updated as rows land (late rows included)."""
     def each(batch: DataFrame, epoch_id: int) -> None:
         parts = [r["p"] for r in batch.select(series_part().alias("p")).distinct().collect()]
-        apply_rows(spark, state_dir, batch)
-        state = read_state(spark, state_dir, dict.fromkeys(parts))
-        if state is None:
-            return
-        yearly = yearly_from_state(state).checkpoint(eager=True)
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            yearly.write.mode("overwrite").partitionBy("part").parquet(out)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        apply_rows(spark, state_dir, batch, f"epoch-{epoch_id:08d}")
+        fold_when_due(spark, state_dir)
+        yearly = yearly_from_state(read_state(spark, state_dir, parts))
+        (yearly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(out))
 
     return _start(readings_stream(spark, landing, files_per_trigger), each, checkpoint, available_now)
 
