@@ -10,8 +10,8 @@ import pandas as pd
 
 from tests.conftest import data_dir, duck
 from tests.helpers import readings_frame
-from tidyfeed.operators import stats
-from tidyfeed.operators.readings import BUCKET, time_bucket
+from tidyfeed.operators import periods, stats
+from tidyfeed.operators.readings import BUCKET, METRICS, time_bucket
 from tidyfeed.plans import series as S
 from tidyfeed.plans import series_sql as Q
 
@@ -64,12 +64,33 @@ def test_huge_readings_are_flagged_but_no_baseline(spark):
     assert [(r.value, r.baseline_rows) for r in got] == [(5e10, 12), (-3e12, 13)]
 
 
+def test_constant_series_with_many_decimals_has_no_anomalies(spark):
+    rows = [(1, dt.datetime(2024, 1, 1 + i), 0.1234567891) for i in range(20)]
+    current = spark.createDataFrame(rows, "series_id long, obs_time timestamp_ntz, sp500 double").withColumn(
+        BUCKET, time_bucket("obs_time"))
+    assert stats.reading_anomalies(current, ["sp500"]).count() == 0
+
+
+def test_rolling_means_of_very_large_and_very_small_values(spark):
+    times = [dt.datetime(2000, 2, 29), dt.datetime(2000, 3, 1), dt.datetime(2005, 2, 28), dt.datetime(2005, 3, 1),
+             dt.datetime(2005, 3, 1, 12), dt.datetime(2010, 3, 1, 12)]
+    values = [1e29, 1.0, 3e-11, None, 1e-11, 1e-11]
+    rows = [(1, t, v, *[None] * 8) for t, v in zip(times, values)] + [(2, times[0], 1e29, *[None] * 8)]
+    frame = spark.createDataFrame(rows, "series_id long, obs_time timestamp_ntz, " + ", ".join(f"{m} double" for m in METRICS))
+    got = [r for r in periods.rolling_means(frame).orderBy("series_id", "obs_time").collect()]
+    # Five years before 28 February 2005 is 28 February 2000, so the 29th still counts; a day later it doesn't.
+    want = [(1e29, 1), (1e29 / 2, 2), (1e29 / 3, 3), (3e-11, 2), (2e-11, 3), (1e-11, 1), (1e29, 1)]
+    assert [r.window_rows for r in got] == [n for _, n in want]
+    assert all(math.isclose(r.roll_sp500, v, rel_tol=1e-12) for r, (v, _) in zip(got, want))
+    assert all(r.roll_pe10 is None for r in got)
+
+
 def test_forecast_extends_a_linear_trend(spark):
     rows = []
     for year in range(1871, 1901):
         rows.append({"obs_date": f"{year}-06-01", "sp500": 100 + 2 * (year - 1871)})
     raw = readings_frame(spark, rows)
-    from tidyfeed.operators import gaps, periods
+    from tidyfeed.operators import gaps
     from tidyfeed.operators.readings import current_readings_bucketed
     yearly = periods.yearly_avg(gaps.clean_series(current_readings_bucketed(raw)))
     out = {r["series"]: r for r in stats.next_period_forecast(periods.period_avg(yearly)).collect()}

@@ -163,3 +163,34 @@ def trailing_totals(df: DataFrame, values: Mapping[str, Column], start: Column,
         *[F.col(f"_row.{c}").alias(c) for c in own if c != "_serial" and c not in names],
         (F.col("_row._serial") - F.coalesce(F.col("_s.n"), F.lit(0))).alias(count),
         *[(F.col(f"_row.{n}") - F.coalesce(F.col(f"_s.{n}"), F.lit(0))).alias(n) for n in names])
+
+
+def trailing_month_sums(df: DataFrame, values: Mapping[str, Column], months: int, by: Sequence[str] = ("series_id",),
+                        order: str = "obs_time") -> DataFrame:
+    """For each row, sums of ``values`` over the rows of its group in the last ``months`` calendar months:
+    those whose ``order`` lies after its own less ``months``, and not after its own. Nulls add nothing.
+
+    Nothing is subtracted, so a huge value leaves no trace once it is out of the window. A sum has three
+    parts: the rows since the start of the row's own month; the whole months before, from a table with a
+    row per month; and the end of the month in which the window starts. For the last part each row goes to
+    that month with what it has so far, and meets its rows there. Returns ``by``, ``order`` and the sums.
+    """
+    by, names = list(by), list(values)
+    keys = [*by, "_month"]
+    rows = df.select(*by, order, (F.year(order) * 12 + F.month(order)).alias("_month"),
+                     *[F.coalesce(values[n], F.lit(0)).alias(n) for n in names]).repartition(*keys)
+    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    between = Window.partitionBy(*by).orderBy("_month").rangeBetween(1 - months, -1)
+    whole = rows.groupBy(*keys).agg(*[F.sum(n).alias(n) for n in names]).select(
+        *keys, *[F.coalesce(F.sum(n).over(between), F.lit(0)).alias(f"_w_{n}") for n in names])
+    own = rows.select(*keys, order, *[F.sum(n).over(so_far).alias(n) for n in names]).join(whole, keys).select(
+        *by, (F.col("_month") - months).alias("_month"),
+        (F.col(order) - F.make_ym_interval(F.lit(0), F.lit(months))).alias("_at"), F.lit(0).alias("_is_row"),
+        F.struct(order, *[(F.col(n) + F.col(f"_w_{n}")).alias(n) for n in names]).alias("_own"),
+        *[F.lit(0).cast(rows.schema[n].dataType).alias(n) for n in names])
+    there = rows.select(*keys, F.col(order).alias("_at"), F.lit(1).alias("_is_row"),
+                        F.lit(None).cast(own.schema["_own"].dataType).alias("_own"), *names)
+    # From the end of the month back: a window leaves out the row at its very start.
+    after = Window.partitionBy(*keys).orderBy(F.desc("_at"), "_is_row").rowsBetween(Window.unboundedPreceding, 0)
+    met = own.unionByName(there).select(*by, "_own", *[F.sum(n).over(after).alias(n) for n in names])
+    return met.where("_own is not null").select(*by, f"_own.{order}", *[(F.col(f"_own.{n}") + F.col(n)).alias(n) for n in names])

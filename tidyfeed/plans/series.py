@@ -213,21 +213,7 @@ def yearly_change(spark: SparkSession, base: str) -> DataFrame:
 
 def rolling_five_year_means(spark: SparkSession, base: str, years: int = 5) -> DataFrame:
     """Trailing ``years``-year mean of each cleaned metric at every reading."""
-    cleaned = cleaned_series(spark, base, keep_bucket=True)
-    values = {}
-    for m in METRICS:
-        values[f"_s_{m}"] = F.col(m).try_cast("decimal(38,10)")
-        values[f"_n_{m}"] = F.col(m).isNotNull().cast("bigint")
-    start = F.col("obs_time") - F.make_ym_interval(F.lit(years), F.lit(0))
-    tot = scan.trailing_totals(cleaned, values, start)
-    names = {"sp500": "roll_sp500", "dividend": "roll_dividend", "earnings": "roll_earnings",
-             "cpi": "roll_cpi", "long_rate": "roll_long_rate", "real_price": "roll_real_price",
-             "real_dividend": "roll_real_dividend", "real_earnings": "roll_real_earnings",
-             "pe10": "roll_pe10"}
-    return tot.select("series_id", "obs_time", *[
-        F.when(F.col(f"_n_{m}") > 0, (F.col(f"_s_{m}") / F.col(f"_n_{m}")).cast("double")).alias(names[m])
-        for m in METRICS
-    ], F.col("window_rows").cast("bigint").alias("window_rows"))
+    return periods.rolling_means(cleaned_series(spark, base), years)
 
 
 def series_gap_runs(spark: SparkSession, base: str) -> DataFrame:
