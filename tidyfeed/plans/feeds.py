@@ -240,8 +240,10 @@ def feed_verdicts_run(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feed_findings_run(spark: SparkSession, base: str) -> DataFrame:
-    """Check the cells of every file that passed and log the findings."""
-    return _logged(feed_findings(spark, base), "findings")
+    """Check the cells of every file that passed, log the errors and return all findings."""
+    found = feed_findings(spark, base)
+    _logged(found.where("severity = 'error'"), "findings")
+    return found
 
 
 def rejected_files(spark: SparkSession, base: str) -> DataFrame:
