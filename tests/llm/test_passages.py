@@ -68,3 +68,20 @@ def test_passages_that_repeat_themselves_and_parts_of_unlike_copies(spark):
     assert covered[4, 3] >= set(range(70))
     assert covered[6, 5] == set(range(120))
     assert covered[8, 7] == set(range(50, 102))
+
+
+def test_whole_passages_whose_halves_stood_in_earlier_documents(spark):
+    rng = random.Random(7)
+
+    def words(n):
+        return ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n)]
+
+    texts = {}
+    for i in range(0, 400, 10):
+        left, right = words(40), words(40)
+        texts |= {i: words(30) + left + words(20), i + 1: right + words(50), i + 2: words(9) + left + right + words(40),
+                  i + 3: words(60) + left + right + words(5)}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    found = {(r.doc_id, r.other_doc_id): r for r in repeated_passages(docs).collect()}
+    assert set(found) == {(i + 3, i + 2) for i in range(0, 400, 10)}
+    assert all(r.first_word >= 60 and r.n_words >= 70 for r in found.values())

@@ -5,6 +5,10 @@ texts, then the words between them are aligned. A seed is matched with its first
 corpus only, so text that thousands of documents share costs one match per document and seed. Where
 a passage repeats a seed, its second one is matched with the first place of a second one and so on,
 so that repeats rise in both texts too.
+
+The halves of a passage may also have stood in two still earlier documents, whose first places would hide the
+document that has the whole. So each two seeds in a row are matched as well, with the first place of the two
+together, and the passage is found from where its halves meet.
 """
 
 from __future__ import annotations
@@ -72,6 +76,13 @@ def numbered(found: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndar
     return tuple(np.concatenate(column) for column in zip(*parts))
 
 
+def seed_rows(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What ``numbered`` gives for a text's seeds and for each two in a row, placed where the first one is."""
+    found, places = seeds(words)
+    pairs = found[:-1] * np.uint64(0x9E3779B97F4A7C15) + found[1:]
+    return tuple(np.concatenate(column) for column in zip(numbered(found, places), numbered(pairs, places[:-1])))
+
+
 class BestBefore:
     """Fenwick tree of the highest (value, index) among all places before a given one."""
 
@@ -145,7 +156,7 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
 def _seed_table(docs: DataFrame) -> DataFrame:
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [numbered(*seeds(word_hashes(raw.lower()))) for raw in text_bytes(batch.column(1))]
+            found = [seed_rows(word_hashes(raw.lower())) for raw in text_bytes(batch.column(1))]
             types = pa.int64(), pa.int32(), pa.int32(), pa.bool_()
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array([f[k].view(np.int64) if k == 0 else f[k] for f in found], pa.list_(t))
