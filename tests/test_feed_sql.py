@@ -40,6 +40,7 @@ CASES = [
     ("validation_run_summary", Fd.validation_run_summary, Q.VALIDATION_RUN_SUMMARY_SQL, ["run_month"]),
     ("student_results", Fd.student_results, Q.STUDENT_RESULTS_SQL, ["feed_name", "student_id"]),
     ("contract_drafts", Fd.contract_drafts, Q.CONTRACT_DRAFTS_SQL, ["feed_name", "contract_id"]),
+    ("wrong_version_files", Fd.wrong_version_files, Q.WRONG_VERSION_FILES_SQL, ["file_id", "fits_contract_id"]),
 ]
 
 

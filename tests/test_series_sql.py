@@ -48,6 +48,12 @@ CASES = [
     ("gapless_monthly_series", S.gapless_monthly_series, Q.GAPLESS_MONTHLY_SERIES_SQL, ["series_id", "month"]),
     ("five_year_report_changes", S.five_year_report_changes, Q.FIVE_YEAR_REPORT_CHANGES_SQL,
      ["series_id", "year", "figure"]),
+    ("five_year_report_evidence", S.five_year_report_evidence, Q.FIVE_YEAR_REPORT_EVIDENCE_SQL,
+     ["series_id", "year", "figure"]),
+    ("fill_accuracy_backtest", S.fill_accuracy_backtest, Q.FILL_ACCURACY_BACKTEST_SQL, ["series_id", "metric"]),
+    ("chart_line_points", S.chart_line_points, Q.CHART_LINE_POINTS_SQL, ["series_id", "metric", "obs_time"]),
+    ("inflation_adjusted", S.inflation_adjusted, Q.INFLATION_ADJUSTED_SQL, ["series_id", "obs_time"]),
+    ("composite_index", S.composite_index, Q.COMPOSITE_INDEX_SQL, ["month"]),
 ]
 
 

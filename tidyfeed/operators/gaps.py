@@ -108,18 +108,15 @@ def series_totals(df: DataFrame, values: Mapping[str, object], by: Sequence[str]
                   ) -> DataFrame:
     """Attach per-series aggregates to every row without a per-series window over rows.
 
-    ``values`` maps an output name to ("sum" | "count", column). Sums and counts are taken per
+    ``values`` maps an output name to ("sum" | "count" | "min" | "max", column). They are taken per
     (series, bucket), totalled per series over the small bucket table, and joined back on
     (series, bucket), so even the largest series is spread over many tasks.
     """
     keys = [*list(by), BUCKET]
-    aggs = []
-    for name, (kind, col) in values.items():
-        expr = F.sum(col) if kind == "sum" else F.count(col)
-        aggs.append(expr.alias(f"_b_{name}"))
-    per_bucket = df.groupBy(*keys).agg(*aggs)
+    steps = {"sum": (F.sum, F.sum), "count": (F.count, F.sum), "min": (F.min, F.min), "max": (F.max, F.max)}
+    per_bucket = df.groupBy(*keys).agg(*[steps[kind][0](col).alias(f"_b_{n}") for n, (kind, col) in values.items()])
     whole = Window.partitionBy(*list(by))
-    totals = per_bucket.select(*keys, *[F.sum(f"_b_{n}").over(whole).alias(n) for n in values])
+    totals = per_bucket.select(*keys, *[steps[kind][1](f"_b_{n}").over(whole).alias(n) for n, (kind, _) in values.items()])
     return df.join(totals, keys)
 
 
@@ -163,6 +160,28 @@ def fill_prev2_mean(current: DataFrame, metrics: Sequence[str] = METRICS,
     return filled.drop(*[f"_p1_{m}" for m in metrics], *[f"_p2_{m}" for m in metrics])
 
 
+def fill_backtest(current: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
+    """How close the cleaning job's fill and the previous-two fill come to values that are known.
+
+    Every value with an earlier one of its series and metric is tested: hidden alone, and filled by both rules.
+    One row per series and metric: values ``tested``, their mean size, and the mean absolute error of each rule
+    (null if nothing is tested). Both rules look back only, so one pass over the readings tests them all.
+    """
+    sums = running_sums(current, {f"_run_{m}": F.col(m) for m in metrics}, serial="_serial", own=False)
+    rows = previous_two(sums, metrics)
+    found = []
+    for m in metrics:
+        value, first, second = F.col(m), F.col(f"_p1_{m}"), F.col(f"_p2_{m}")
+        tested = value.isNotNull() & first.isNotNull()
+        cleaning = F.lit(PE10_FILL) if m == "pe10" else F.col(f"_run_{m}") / F.col("_serial")
+        previous = F.coalesce((first + second) / 2, first)
+        found.append(F.struct(
+            F.lit(m).alias("metric"), F.count_if(tested).alias("tested"), F.avg(F.when(tested, F.abs(value))).alias("mean_size"),
+            F.avg(F.when(tested, F.abs(cleaning - value))).alias("cleaning_error"),
+            F.avg(F.when(tested, F.abs(previous - value))).alias("previous_two_error")))
+    return rows.groupBy("series_id").agg(F.array(*found).alias("found")).select("series_id", F.inline("found"))
+
+
 def null_counts(current: DataFrame, metrics: Sequence[str] = METRICS,
                 by: Sequence[str] = ("series_id",), order: str = "obs_time") -> DataFrame:
     """Per series and metric: rows, nulls, and leading nulls (rows before the first value)."""

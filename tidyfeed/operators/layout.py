@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tidyfeed.functions.text import parse_int_text
 from tidyfeed.operators.contracts import CONTRACT_KEYS, PREAMBLE_KEYS
+from tidyfeed.sources.tables import sized_broadcast
 
 # Failure reasons in order of precedence.
 REASONS = ["no_contract", "too_short", "bad_preamble", "structure_mismatch", "preamble_mismatch"]
@@ -165,6 +166,34 @@ def feed_verdicts(files_with_contract: DataFrame, profiles: DataFrame, preambles
         (F.col("structure_ok") & F.col("preamble_ok")).alias("passed"), reason.alias("reason"))
 
 
+def wrong_version_files(records: DataFrame, files: DataFrame, profiles: DataFrame, verdicts: DataFrame,
+                        parsed: DataFrame) -> DataFrame:
+    """Rejected files that would pass under another version of their feed's contract.
+
+    One row per file and version that fits; ``timing`` is ``early`` if that version came into force after the
+    delivery, else ``late``. Width and number of records don't depend on a contract, so only versions that
+    state a file's own ones are tried. A file is then judged in full, once per such version, under a key of both.
+    """
+    rejected = (verdicts.where(~F.col("passed") & ~F.col("reason").isin("too_short", "bad_preamble"))
+                .select("file_id", "feed_name", "contract_id")
+                .join(profiles.select("file_id", "n_columns", "footer_pos"), "file_id")
+                .join(files.select("file_id", "delivered_at"), "file_id"))
+    versions = parsed.select("feed_name", F.col("contract_id").alias("fits_contract_id"), F.col("version").alias("fits_version"),
+                             "valid_from", *CONTRACT_KEYS)
+    tried = rejected.join(sized_broadcast(versions), "feed_name").where(
+        ~F.col("contract_id").eqNullSafe(F.col("fits_contract_id"))
+        & (parse_int_text("no_of_columns") == F.col("n_columns"))
+        & (parse_int_text("footer_record_position") == F.col("footer_pos"))).withColumn(
+        "trial", F.struct("file_id", "fits_contract_id"))
+    as_files = tried.select(F.col("trial").alias("file_id"), "feed_name", F.col("fits_contract_id").alias("contract_id"),
+                            *CONTRACT_KEYS)
+    again = records.join(tried.select("file_id", "trial"), "file_id").drop("file_id").withColumnRenamed("trial", "file_id")
+    judged = feed_verdicts(as_files, file_profiles(again, as_files), file_preambles(again), preamble_status(again))
+    timing = F.when(F.col("valid_from") > F.col("delivered_at"), "early").otherwise("late")
+    return tried.join(judged.where("passed").select(F.col("file_id").alias("trial")), "trial", "left_semi").select(
+        "file_id", "feed_name", "delivered_at", "contract_id", "fits_contract_id", "fits_version", timing.alias("timing"))
+
+
 def contract_drafts(records: DataFrame, files_with_contract: DataFrame) -> DataFrame:
     """The layout that most files of a feed and contract version really have, as a contract text.
 

@@ -31,10 +31,11 @@ def _add(prefix: Column, local: Column) -> Column:
 
 
 def running_sums(df: DataFrame, values: Mapping[str, Column], by: Sequence[str] = ("series_id",),
-                 order: str = "obs_time", serial: str | None = "serial") -> DataFrame:
+                 order: str = "obs_time", serial: str | None = "serial", own: bool = True) -> DataFrame:
     """Add ``serial`` (row number within ``by`` ordered by ``order``, from 1) and, for each
     name in ``values``, the running sum of that expression from the first row to this one,
     nulls skipped, null while nothing has been seen. ``order`` must be unique within ``by``.
+    Without ``own``, sums end at the row before.
     """
     by = list(by)
     keys = [*by, BUCKET]
@@ -49,7 +50,7 @@ def running_sums(df: DataFrame, values: Mapping[str, Column], by: Sequence[str]
         *[F.sum(f"_bs_{n}").over(before).alias(f"_ps_{n}") for n in names])
     rows = df.join(prefix, keys)
     w = Window.partitionBy(*keys).orderBy(order)
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0 if own else -1)
     local = rows.withColumns({
         **({serial: F.col("_pn") + F.row_number().over(w)} if serial else {}),
         **{f"_ls_{n}": F.sum(values[n]).over(upto) for n in names},
@@ -166,9 +167,10 @@ def trailing_totals(df: DataFrame, values: Mapping[str, Column], start: Column,
 
 
 def trailing_month_sums(df: DataFrame, values: Mapping[str, Column], months: int, by: Sequence[str] = ("series_id",),
-                        order: str = "obs_time") -> DataFrame:
+                        order: str = "obs_time", own: bool = True) -> DataFrame:
     """For each row, sums of ``values`` over the rows of its group in the last ``months`` calendar months:
     those whose ``order`` lies after its own less ``months``, and not after its own. Nulls add nothing.
+    Without ``own``, the row itself is left out and one at the very start of the window counts.
 
     Nothing is subtracted, so a huge value leaves no trace once it is out of the window. A sum has three
     parts: the rows since the start of the row's own month; the whole months before, from a table with a
@@ -179,18 +181,19 @@ def trailing_month_sums(df: DataFrame, values: Mapping[str, Column], months: int
     keys = [*by, "_month"]
     rows = df.select(*by, order, (F.year(order) * 12 + F.month(order)).alias("_month"),
                      *[F.coalesce(values[n], F.lit(0)).alias(n) for n in names]).repartition(*keys)
-    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0 if own else -1)
     between = Window.partitionBy(*by).orderBy("_month").rangeBetween(1 - months, -1)
     whole = rows.groupBy(*keys).agg(*[F.sum(n).alias(n) for n in names]).select(
         *keys, *[F.coalesce(F.sum(n).over(between), F.lit(0)).alias(f"_w_{n}") for n in names])
-    own = rows.select(*keys, order, *[F.sum(n).over(so_far).alias(n) for n in names]).join(whole, keys).select(
+    sums = [F.coalesce(F.sum(n).over(so_far), F.lit(0)).alias(n) for n in names]
+    probes = rows.select(*keys, order, *sums).join(whole, keys).select(
         *by, (F.col("_month") - months).alias("_month"),
         (F.col(order) - F.make_ym_interval(F.lit(0), F.lit(months))).alias("_at"), F.lit(0).alias("_is_row"),
         F.struct(order, *[(F.col(n) + F.col(f"_w_{n}")).alias(n) for n in names]).alias("_own"),
         *[F.lit(0).cast(rows.schema[n].dataType).alias(n) for n in names])
     there = rows.select(*keys, F.col(order).alias("_at"), F.lit(1).alias("_is_row"),
-                        F.lit(None).cast(own.schema["_own"].dataType).alias("_own"), *names)
-    # From the end of the month back: a window leaves out the row at its very start.
-    after = Window.partitionBy(*keys).orderBy(F.desc("_at"), "_is_row").rowsBetween(Window.unboundedPreceding, 0)
-    met = own.unionByName(there).select(*by, "_own", *[F.sum(n).over(after).alias(n) for n in names])
+                        F.lit(None).cast(probes.schema["_own"].dataType).alias("_own"), *names)
+    # From the end of the month back: whoever comes first decides whether a row at the very start counts.
+    after = Window.partitionBy(*keys).orderBy(F.desc("_at"), "_is_row" if own else F.desc("_is_row")).rowsBetween(Window.unboundedPreceding, 0)
+    met = probes.unionByName(there).select(*by, "_own", *[F.sum(n).over(after).alias(n) for n in names])
     return met.where("_own is not null").select(*by, f"_own.{order}", *[(F.col(f"_own.{n}") + F.col(n)).alias(n) for n in names])

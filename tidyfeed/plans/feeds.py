@@ -340,6 +340,12 @@ def approx_distinct_students(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce("body_rows", F.lit(0)).alias("body_rows"))
 
 
+def wrong_version_files(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected files that fit another version of their feed's contract: their layout changed too early or too late."""
+    run = FeedRun(spark, base)
+    return layout.wrong_version_files(run.records, run.files, run.profiles, run.verdicts, run.parsed_contracts)
+
+
 def header_drift(spark: SparkSession, base: str) -> DataFrame:
     """Files whose header names differ from their feed's usual header."""
     run = FeedRun(spark, base)

@@ -345,3 +345,19 @@ SELECT b.feed_name, b.contract_id, b.files::BIGINT AS files, b.n AS matching,
        COALESCE({_int('pc.header_record_position')} = header AND {_int('pc.footer_record_position')} = footer
                 AND {_int('pc.no_of_columns')} = columns AND {_int('pc.no_of_records')} = records, false) AS agrees
 FROM best b LEFT JOIN pc ON pc.contract_id = b.contract_id"""
+
+# Every rejected file once per other contract version of its feed, judged like a delivery of its own.
+_IN_FORCE = CONTRACTS_CTE[CONTRACTS_CTE.index("FROM feed_files f"):CONTRACTS_CTE.rindex(")")]
+
+WRONG_VERSION_FILES_SQL = f"""WITH delivered AS ({FEED_VERDICTS_SQL}),
+tries AS (
+  SELECT d.file_id * 1000000 + c.contract_id AS file_id, d.file_id AS real_id, d.feed_name, f.delivered_at,
+         d.contract_id AS had, c.contract_id AS tried
+  FROM delivered d JOIN feed_files f USING (file_id) JOIN feed_contracts c ON c.feed_name = d.feed_name
+  WHERE NOT d.passed AND c.contract_id IS DISTINCT FROM d.contract_id
+),
+tried_lines AS (SELECT t.file_id, line_no, line FROM feed_lines l JOIN tries t ON t.real_id = l.file_id),
+{VERDICTS_CTE.replace(_IN_FORCE, "FROM tries f JOIN pc c ON c.contract_id = f.tried").replace("FROM feed_lines", "FROM tried_lines")}
+SELECT t.real_id AS file_id, t.feed_name, t.delivered_at, t.had AS contract_id, t.tried AS fits_contract_id,
+       c.version AS fits_version, CASE WHEN c.valid_from > t.delivered_at THEN 'early' ELSE 'late' END AS timing
+FROM tries t JOIN verdicts v USING (file_id) JOIN feed_contracts c ON c.contract_id = t.tried WHERE v.passed"""

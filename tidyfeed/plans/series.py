@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyfeed.operators import coverage, gaps, periods, readings as rd, scan, stats
+from tidyfeed.operators import coverage, gaps, periods, prices, readings as rd, scan, stats
 from tidyfeed.operators.readings import BUCKET, METRICS
 from tidyfeed.sources.sinks import chart_feed_sink, csv_sink
 from tidyfeed.plans import incremental
@@ -177,6 +177,59 @@ def five_year_report_changes(spark: SparkSession, base: str,
     return periods.report_changes(periods.five_year_report(periods.yearly_avg(cleaned, by=by), by=by))
 
 
+def five_year_report_evidence(spark: SparkSession, base: str) -> DataFrame:
+    """How much of each five-year figure rests on readings and how much on fills, and its value without fills."""
+    return periods.report_evidence(gaps.clean_series(_current(spark, base).withColumns({f"_was_{m}": F.col(m) for m in METRICS})))
+
+
+def fill_accuracy_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Per series and metric, how close each fill rule comes to readings that are known."""
+    return gaps.fill_backtest(_current(spark, base))
+
+
+def chart_line_points(spark: SparkSession, base: str) -> DataFrame:
+    """The points of every cleaned series that its line chart needs."""
+    return prices.chart_line_points(cleaned_series(spark, base, keep_bucket=True))
+
+
+def inflation_adjusted(spark: SparkSession, base: str) -> DataFrame:
+    """Every reading's real price, dividend and earnings, and pe10, recomputed from its series' own inflation."""
+    return prices.inflation_adjusted(_current(spark, base))
+
+
+def inflation_adjusted_job(spark: SparkSession, base: str, out: str, mode: str = "error") -> DataFrame:
+    """Write the inflation-adjusted series as a parquet table."""
+    adjusted = inflation_adjusted(spark, base)
+    adjusted.write.mode(mode).parquet(out)
+    return adjusted
+
+
+def inflation_adjusted_run(spark: SparkSession, base: str) -> DataFrame:
+    """Write the inflation-adjusted series into a fresh folder and return what was written."""
+    out = run_dir(spark, "inflation-adjusted")
+    adjusted = inflation_adjusted_job(spark, base, out)
+    return spark.read.schema(adjusted.schema).parquet(out)
+
+
+def composite_index(spark: SparkSession, base: str) -> DataFrame:
+    """One monthly index of the prices of all series."""
+    return prices.composite_index(_current(spark, base))
+
+
+def composite_index_job(spark: SparkSession, base: str, out: str, fmt: str = "json", mode: str = "error") -> DataFrame:
+    """Write the monthly index for the charting tool."""
+    index = composite_index(spark, base)
+    chart_feed_sink(index, out, fmt, mode)
+    return index
+
+
+def composite_index_run(spark: SparkSession, base: str) -> DataFrame:
+    """Write the monthly index as JSON lines into a fresh folder and return what was written."""
+    out = run_dir(spark, "composite-index")
+    index = composite_index_job(spark, base, out)
+    return spark.read.schema(index.schema).json(out)
+
+
 def clean_series_prev2(spark: SparkSession, base: str) -> DataFrame:
     """Each null becomes the mean of the two latest observed values before it."""
     return gaps.fill_prev2_mean(_current(spark, base)).select(*SERIES_COLUMNS)

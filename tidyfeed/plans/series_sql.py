@@ -370,3 +370,85 @@ a AS ({_FIGURES.format(report="before")}), b AS ({_FIGURES.format(report="after"
 SELECT series_id, year, figure, a.value AS old_value, b.value AS new_value,
        CASE WHEN a.value IS NULL THEN 'added' WHEN b.value IS NULL THEN 'removed' ELSE 'revised' END AS change
 FROM a FULL JOIN b USING (series_id, year, figure) WHERE a.value IS DISTINCT FROM b.value"""
+
+FIVE_YEAR_REPORT_EVIDENCE_SQL = f"""WITH {REPORT_CTE},
+before AS (
+  SELECT series_id, year(obs_time) AS year, COUNT(*) AS rows, {_list("AVG({m}) AS b_{m}, COUNT({m}) AS r_{m}")}
+  FROM cur GROUP BY series_id, year(obs_time)
+),
+after AS (SELECT series_id, year(obs_time) AS year, {_list("COUNT({m}) AS n_{m}")} FROM clean GROUP BY series_id, year(obs_time)),
+parts AS (
+  SELECT series_id, 5 * ((rank - 1) // 5) + 1871 AS year, SUM(rows)::BIGINT AS rows,
+         {_list("SUM(r_{m})::BIGINT AS r_{m}, SUM(n_{m})::BIGINT AS n_{m}, CAST(ROUND(CAST(AVG(b_{m}) AS DECIMAL(28,6)), 2) AS DOUBLE) AS b_{m}")}
+  FROM yearly JOIN before USING (series_id, year) JOIN after USING (series_id, year) GROUP BY series_id, (rank - 1) // 5
+)
+{" UNION ALL ".join(f"""SELECT series_id, year, '{PERIOD_NAMES[m]}' AS figure, r_{m} AS readings, n_{m} - r_{m} AS fills,
+  rows - n_{m} AS gaps, {PERIOD_NAMES[m]} AS value, b_{m} AS value_without_fills FROM parts JOIN report USING (series_id, year)"""
+  for m in METRICS)}"""
+
+
+def _backtest(m: str) -> str:
+    cleaning = "16.851" if m == "pe10" else "earlier / i"
+    return f"""SELECT series_id, '{m}' AS metric, COUNT(v) AS tested, AVG(abs(v)) AS mean_size,
+  AVG(abs({cleaning} - v)) AS cleaning_error, AVG(abs(COALESCE((p1 + p2) / 2, p1) - v)) AS previous_two_error
+FROM (
+  SELECT series_id, row_number() OVER b AS i, CASE WHEN COUNT({m}) OVER b > ({m} IS NOT NULL)::INT THEN {m} END AS v,
+         SUM({m}) OVER e AS earlier, last_value({m} IGNORE NULLS) OVER e AS p1,
+         nth_value({m}, 2 IGNORE NULLS) OVER (PARTITION BY series_id ORDER BY obs_time DESC
+                                              ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS p2
+  FROM cur WINDOW b AS (PARTITION BY series_id ORDER BY obs_time ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                  e AS (PARTITION BY series_id ORDER BY obs_time ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+) GROUP BY series_id"""
+
+
+FILL_ACCURACY_BACKTEST_SQL = f"WITH {CURRENT_CTE} {' UNION ALL '.join(_backtest(m) for m in METRICS)}"
+
+CHART_LINE_POINTS_SQL = f"""WITH {CLEAN_CTE},
+spans AS (SELECT series_id, MIN(epoch_us(obs_time)) AS first, MAX(epoch_us(obs_time)) AS last FROM clean GROUP BY series_id),
+long AS ({" UNION ALL ".join(f"SELECT series_id, obs_time, '{m}' AS metric, {m} AS value FROM clean WHERE {m} IS NOT NULL" for m in METRICS)}),
+placed AS (
+  SELECT long.*, LEAST(2999, COALESCE(3000 * (epoch_us(obs_time) - first)::HUGEINT // NULLIF(last - first, 0), 0))::BIGINT AS pixel
+  FROM long JOIN spans USING (series_id)
+)
+SELECT series_id, metric, obs_time, pixel, value FROM placed
+QUALIFY 1 IN (row_number() OVER (PARTITION BY series_id, metric, pixel ORDER BY obs_time),
+              row_number() OVER (PARTITION BY series_id, metric, pixel ORDER BY obs_time DESC),
+              row_number() OVER (PARTITION BY series_id, metric, pixel ORDER BY value, obs_time),
+              row_number() OVER (PARTITION BY series_id, metric, pixel ORDER BY value DESC, obs_time))"""
+
+INFLATION_ADJUSTED_SQL = f"""WITH {CURRENT_CTE},
+level AS (
+  SELECT series_id, obs_time, sp500, dividend, earnings, last_value(CASE WHEN cpi > 0 THEN cpi END IGNORE NULLS) OVER (w
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS own,
+         last_value(CASE WHEN cpi > 0 THEN cpi END IGNORE NULLS) OVER (w
+           ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS base
+  FROM cur WINDOW w AS (PARTITION BY series_id ORDER BY obs_time)
+),
+adjusted AS (
+  SELECT series_id, obs_time, sp500 * base / own AS real_price, dividend * base / own AS real_dividend,
+         earnings * base / own AS real_earnings FROM level
+),
+past AS (
+  SELECT *, AVG(real_earnings) OVER (PARTITION BY series_id ORDER BY obs_time
+              RANGE BETWEEN INTERVAL 10 YEAR PRECEDING AND CURRENT ROW EXCLUDE CURRENT ROW) AS mean,
+         MIN(CASE WHEN real_earnings IS NOT NULL THEN obs_time END) OVER (PARTITION BY series_id) AS first
+  FROM adjusted
+)
+SELECT series_id, obs_time, real_price, real_dividend, real_earnings,
+       CASE WHEN mean > 0 AND first <= obs_time - INTERVAL 10 YEAR THEN real_price / mean END AS pe10
+FROM past"""
+
+COMPOSITE_INDEX_SQL = f"""WITH {CURRENT_CTE},
+prices AS (
+  SELECT series_id, CAST(date_trunc('month', obs_time) AS DATE) AS month, AVG(sp500) AS price
+  FROM cur WHERE sp500 > 0 GROUP BY ALL
+),
+ratios AS (
+  SELECT b.month, b.price / a.price AS ratio
+  FROM prices a JOIN prices b ON a.series_id = b.series_id AND b.month = a.month + INTERVAL 1 MONTH
+),
+every AS (SELECT CAST(unnest(generate_series(MIN(month), MAX(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM prices),
+moves AS (
+  SELECT month, COUNT(ratio) AS series_count, AVG(ratio) AS mean_ratio FROM every LEFT JOIN ratios USING (month) GROUP BY month
+)
+SELECT *, 100 * COALESCE(product(mean_ratio) OVER (ORDER BY month), 1) AS index_value FROM moves"""
