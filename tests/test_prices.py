@@ -6,9 +6,12 @@ import datetime as dt
 
 import pytest
 
+from tests.compare import assert_same
+from tests.conftest import data_dir, duck
 from tests.helpers import readings_frame
 from tidyfeed.operators import prices, stats
 from tidyfeed.operators import readings as rd
+from tidyfeed.plans import series, series_sql
 
 
 def current(spark, rows):
@@ -55,3 +58,10 @@ def test_series_without_a_complete_group_get_a_flat_forecast(spark):
     got = {(r.series_id, r.year, r.value, r.n_periods, r.method)
            for r in stats.next_period_forecast(spark.createDataFrame(groups, schema)).collect()}
     assert got == {(1, 1876, 4.0, 0, "mean"), (2, 1881, 4.0, 1, "mean")}
+
+
+@pytest.mark.parametrize("job,sql", [(series.inflation_adjusted_run, series_sql.INFLATION_ADJUSTED_SQL),
+                                     (series.composite_index_run, series_sql.COMPOSITE_INDEX_SQL)])
+def test_written_tables_hold_the_results(spark, job, sql):
+    base = data_dir("odd")
+    assert_same(job(spark, base).toPandas(), duck(base).execute(sql).fetchdf(), rel=1e-7, abs_=1e-7)
