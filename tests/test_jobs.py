@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tests.conftest import data_dir
+from tidyfeed.operators import gaps
+from tidyfeed.operators.readings import current_readings_bucketed
 from tidyfeed.plans import feeds as Fd
 from tidyfeed.plans import incremental
 from tidyfeed.plans import series as S
@@ -156,18 +158,26 @@ def test_yearly_stream_resumes_with_revised_means(spark, scratch):
 
 def test_upserts_take_one_batch_per_step(spark, monkeypatch):
     base = data_dir("sf0.001")
-    taken = []
+    taken, folder = [], []
     apply_rows = incremental.apply_rows
 
     def watched(session, state_dir, rows, name):
-        taken.append([r["batch_id"] for r in rows.select("batch_id").distinct().collect()])
+        taken.extend(r["batch_id"] for r in rows.select("batch_id").distinct().collect())
+        folder.append(state_dir)
         apply_rows(session, state_dir, rows, name)
 
     monkeypatch.setattr(incremental, "apply_rows", watched)
     got = S.incremental_clean(spark, base).toPandas()
-    assert all(len(ids) == 1 for ids in taken)
-    assert len(taken) == read_table(spark, base, "readings").select("batch_id").distinct().count()
+    readings = read_table(spark, base, "readings")
+    assert len(folder) == 1  # however many batches wait
+    assert len(taken) == len(set(taken)) == readings.select("batch_id").distinct().count()
     assert_same(got, S.clean_series(spark, base).toPandas(), KEY)
+    # Each batch is an upsert of its own: the table can be read as it stood after any of them.
+    order = incremental.batch_order(read_table(spark, base, "reading_batches"), readings)
+    for n in (1, len(taken) // 2, len(taken) - 1):
+        so_far = order.where(F.col("seq") <= n)
+        want = gaps.clean_series(current_readings_bucketed(readings.join(so_far, "batch_id", "left_semi")))
+        assert_same(incremental.read_cleaned(spark, folder[0], so_far).toPandas(), want.select(*S.SERIES_COLUMNS).toPandas(), KEY)
 
 
 @pytest.mark.parametrize("written, plain", [
