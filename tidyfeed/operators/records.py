@@ -17,8 +17,13 @@ from tidyfeed.functions.text import csv_cells, leaves_cell_open, nonempty_count
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Lines with double landings (same file and line number) collapsed, partitioned by file."""
-    return lines.repartition("file_id").dropDuplicates(["file_id", "line_no"])
+    """Lines partitioned by file, with double landings (same file and line number) collapsed.
+
+    Copies follow each other in the order that the records need anyway, so they cost no sort of their own.
+    """
+    w = Window.partitionBy("file_id").orderBy("line_no")
+    seen = lines.repartition("file_id").withColumns({"_nth": F.row_number().over(w), "_last": F.lag("line_no").over(w)})
+    return seen.where((F.col("_nth") == 1) | ~F.col("line_no").eqNullSafe(F.col("_last"))).drop("_nth", "_last")
 
 
 def file_records(lines: DataFrame) -> DataFrame:
@@ -29,19 +34,24 @@ def file_records(lines: DataFrame) -> DataFrame:
     closed, opened = leaves_cell_open("line", False), leaves_cell_open("line", True)
     uniq = distinct_lines(lines).select("file_id", "line_no", "line", closed.alias("_closed"), opened.alias("_opened"))
     w = Window.partitionBy("file_id").orderBy("line_no")
-    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    earlier, upto = w.rowsBetween(Window.unboundedPreceding, -1), w.rowsBetween(Window.unboundedPreceding, 0)
     # Open before a line: as the last settling line left it, flipped by each flipping line since.
     flips = F.sum((F.col("_closed") & ~F.col("_opened")).cast("int"))
-    states = uniq.withColumn("_flips", flips.over(w)).withColumn(
+    states = uniq.withColumn("_flips", flips.over(upto)).withColumn(
         "_settled", F.when(F.col("_closed") == F.col("_opened"), F.struct(F.col("_closed").cast("int").alias("open"), "_flips")))
     last = F.last("_settled", ignorenulls=True).over(earlier)
     before = F.coalesce(F.lag("_flips").over(w), F.lit(0)) + F.coalesce(last["open"] - last["_flips"], F.lit(0))
-    starts = states.withColumn("_start", (before % 2 == 0).cast("int"))
-    numbered = starts.withColumn(
-        "pos", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint"))
-    records = numbered.groupBy("file_id", "pos").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("line_no", "line"))),
-                                 lambda s: s["line"]), "\n").alias("_text"))
+    starts = states.withColumn("_start", before % 2 == 0)
+    numbered = starts.select(
+        "file_id", "line_no", "line", "_start", F.sum(F.col("_start").cast("int")).over(upto).cast("bigint").alias("pos"),
+        (~F.lead("_start").over(w)).alias("_goes_on"))
+    # Only the lines of records that span several are gathered; nearly all records are one line.
+    whole = Window.partitionBy("file_id", "pos").orderBy("line_no").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    gathered = F.collect_list(F.when(~F.col("_start") | F.col("_goes_on"), F.col("line"))).over(whole)
+    records = numbered.withColumn("_lines", gathered).where("_start").select(
+        "file_id", "pos", F.when(F.size("_lines") > 0, F.array_join("_lines", "\n"))
+        .otherwise(F.coalesce("line", F.lit(""))).alias("_text"))
     cells = records.select("file_id", "pos", csv_cells("_text").alias("cells"))
     return cells.select("file_id", "pos", "cells", F.size("cells").cast("bigint").alias("width"),
                         nonempty_count("cells").cast("bigint").alias("nonempty"))
