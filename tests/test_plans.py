@@ -44,3 +44,8 @@ def test_filters_and_columns_reach_the_scan(spark):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(frequency), EqualTo(frequency,intraday)" in plan
     assert "ReadSchema: struct<series_id:bigint,frequency:string>" in plan
+
+
+def test_findings_read_the_lines_once(spark):
+    plan = _plan(Fd.feed_findings(spark, data_dir("sf0.001")))
+    assert plan.count("feed_lines.parquet") == 1
