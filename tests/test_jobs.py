@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tests.conftest import data_dir
+from tests.helpers import settings
 from tidyfeed.operators import gaps
 from tidyfeed.operators.readings import current_readings_bucketed
 from tidyfeed.plans import feeds as Fd
@@ -58,6 +59,14 @@ def test_student_marks_reload_is_idempotent(spark, scratch):
     assert len(first) == Fd.student_marks(spark, base).count()
 
 
+def test_marks_table_has_few_files_per_partition(spark, scratch):
+    out = os.path.join(scratch, "marks")
+    with settings(spark, **{"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        Fd.student_marks_job(spark, data_dir("sf0.01"), out)
+    written = spark.read.parquet(out)
+    assert len(written.inputFiles()) == written.select("feed_name", "business_date").distinct().count()
+
+
 def test_incremental_resumes_and_replays_without_change(spark, scratch, monkeypatch):
     base = data_dir("sf0.001")
     readings = read_table(spark, base, "readings")
