@@ -67,6 +67,20 @@ def test_marks_table_has_few_files_per_partition(spark, scratch):
     assert len(written.inputFiles()) == written.select("feed_name", "business_date").distinct().count()
 
 
+def test_current_readings_of_the_state_need_no_totals(spark, scratch):
+    readings, batches = (read_table(spark, data_dir("sf0.001"), t) for t in ("readings", "reading_batches"))
+    steps = incremental.stage_landing(spark, readings, batches, scratch, 20)
+    for name, rows in steps[:2]:
+        incremental.apply_rows(spark, scratch, rows, name)
+    incremental.fold_changes(spark, scratch)
+    for name, rows in steps[2:]:
+        incremental.apply_rows(spark, scratch, rows, name)
+    got = incremental.read_current(spark, scratch, list(range(incremental.STATE_PARTS)), ["sp500", "pe10"])
+    assert "Window" not in got._jdf.queryExecution().executedPlan().toString()
+    want = incremental.read_state(spark, scratch).select(*got.columns)
+    assert_same(got.toPandas(), want.toPandas(), ["series_id", "obs_time"])
+
+
 def test_incremental_resumes_and_replays_without_change(spark, scratch, monkeypatch):
     base = data_dir("sf0.001")
     readings = read_table(spark, base, "readings")

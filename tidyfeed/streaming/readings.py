@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidyfeed.operators.readings import METRICS, rejected_readings
-from tidyfeed.plans.incremental import apply_rows, fold_when_due, read_state, series_part
+from tidyfeed.plans.incremental import apply_rows, fold_when_due, read_current, series_part
 
 READINGS_SCHEMA = ("series_id bigint, obs_date string, " + ", ".join(f"{m} string" for m in METRICS)
                    + ", batch_id bigint, line_no bigint, loaded_at timestamp_ntz")
@@ -77,7 +77,7 @@ def start_yearly_stream(spark: SparkSession, landing: str, state_dir: str, out:
         parts = [r["p"] for r in batch.select(series_part().alias("p")).distinct().collect()]
         apply_rows(spark, state_dir, batch, f"epoch-{epoch_id:08d}")
         fold_when_due(spark, state_dir)
-        yearly = yearly_from_state(read_state(spark, state_dir, parts))
+        yearly = yearly_from_state(read_current(spark, state_dir, parts, ["sp500", "pe10"]))
         (yearly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(out))
 
     return _start(readings_stream(spark, landing, files_per_trigger), each, checkpoint, available_now)
