@@ -6,10 +6,11 @@ import datetime as dt
 import math
 import random
 
+import pandas as pd
 import pytest
 
 from tests.helpers import readings_frame
-from tidyfeed.operators import gaps, scan
+from tidyfeed.operators import gaps, recurrence, scan
 from tidyfeed.operators.readings import BUCKET, current_readings_bucketed
 
 G1 = [None, 10, None, 20, None, None, 40, None]
@@ -94,6 +95,19 @@ def test_recursive_fill_worked_example(spark):
     assert got == [10, 10, 10, 20, 15]
 
 
+def test_recursive_fill_takes_many_series_at_once():
+    # Series 1 goes on in the second batch; chunk 4 of series 3 starts from what its earlier chunks left.
+    nan = math.nan
+    rows = [(1, 0, 8.0, nan), (1, 0, nan, nan), (1, 0, 4.0, nan), (1, 0, nan, nan), (2, 0, nan, nan), (2, 0, 3.0, nan),
+            (2, 0, nan, nan), (3, 4, nan, 10.0), (3, 4, nan, 10.0)]
+    table = pd.DataFrame([(s, c, i, x, p, p + 10) for i, (s, c, x, p) in enumerate(rows)],
+                         columns=["series_id", "_chunk", "obs_time", "sp500", "sp500_p", "sp500_q"])
+    got = list(recurrence.replay_fn(["sp500"], "obs_time")([table[:3], table[3:]]))
+    assert [len(g) for g in got] == [3, 6]
+    want = [8, 8, 4, 6, None, 3, 3, 15, 12.5]
+    assert [None if math.isnan(x) else x for x in pd.concat(got)["sp500"]] == want
+
+
 def test_fills_keep_rows_and_observed_values(spark):
     rng = random.Random(3)
     values = [None if rng.random() < 0.3 else float(rng.randint(1, 99)) for _ in range(60)]

@@ -110,13 +110,28 @@ def fold_fn(metrics):
 
 
 def replay_fn(metrics, order):
-    """Group function: replay a chunk's rows from its incoming state."""
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order)
-        res = {"series_id": pdf["series_id"].to_numpy(), "obs_time": pdf[order].to_numpy()}
-        for m in metrics:
-            p0, q0 = pdf[f"{m}_p"].iloc[0], pdf[f"{m}_q"].iloc[0]
-            start = (None, None) if pd.isna(p0) else (float(p0), float(q0))
-            res[m] = replay_values(pdf[m].to_numpy(dtype="float64", na_value=np.nan), *start)
-        return pd.DataFrame(res)
+    """Batch function: replay rows sorted by series, chunk and time, each chunk from its incoming state.
+
+    Batches hold many short series at once, and a chunk may go on in the next batch, so its state is carried over.
+    """
+    def replay(batches):
+        open_chunk, carried = None, {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            series, chunk = pdf["series_id"].to_numpy(), pdf["_chunk"].to_numpy()
+            new = (series[1:] != series[:-1]) | (chunk[1:] != chunk[:-1])
+            starts = np.r_[0, np.flatnonzero(new) + 1].tolist()
+            goes_on = open_chunk == (series[0], chunk[0])
+            res = {"series_id": series, "obs_time": pdf[order].to_numpy()}
+            for m in metrics:
+                x = np.array(pdf[m].to_numpy(dtype="float64", na_value=np.nan))
+                ps, qs = (pdf[f"{m}_{c}"].to_numpy(dtype="float64", na_value=np.nan) for c in "pq")
+                for s, e in zip(starts, [*starts[1:], len(x)]):
+                    state = carried[m] if s == 0 and goes_on else None if np.isnan(ps[s]) else (ps[s], qs[s])
+                    x[s:e] = replay_values(x[s:e], *(state or (None, None)))
+                carried[m] = end_state(x[s:], state and state[0])
+                res[m] = x
+            open_chunk = series[-1], chunk[-1]
+            yield pd.DataFrame(res)
     return replay
