@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -52,6 +53,19 @@ def test_chart_keeps_ends_and_extremes_of_each_pixel(spark):
     assert [(r.pixel, r.value) for r in points if r.series_id == 2] == [(0, 1)]
 
 
+def test_chart_thins_short_series_in_place_and_long_ones_alike(spark):
+    rows = [{"series_id": i % 2, "obs_date": f"2000-01-{i // 24 + 1:02d} {i % 24:02d}:00:00", "sp500": i * 7 % 31} for i in range(240)]
+    whole = current(spark, rows)
+    cut = whole.withColumn(rd.BUCKET, rd.time_bucket("obs_time"))
+    points = [prices.chart_line_points(c, width=5, metrics=["sp500"]) for c in (whole, cut)]
+    short, long = [sorted(map(tuple, p.collect())) for p in points]
+    assert short and short == long
+    # Pixels are grouped in both branches, but only those of long series are dealt out again for it.
+    plan = prices.chart_line_points(whole, 5, ["sp500"])._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(series_id#\d+L, _grouping", plan)) == 1
+    assert len(re.findall(r"Aggregate\(key=\[series_id#\d+L, _bucket#\d+L, _grouping", plan)) == 2
+
+
 def test_series_without_a_complete_group_get_a_flat_forecast(spark):
     schema = "series_id long, group long, n_years long, " + ", ".join(f"{c} double" for c, _ in stats.CHART_LABELS)
     groups = [(1, 0, 3, *[4.0] * 9), (2, 0, 5, *[4.0] * 9), (2, 1, 2, *[9.0] * 9)]

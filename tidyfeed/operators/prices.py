@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyfeed.operators.gaps import series_totals
-from tidyfeed.operators.readings import BUCKET, METRICS
+from tidyfeed.operators.readings import BUCKET, METRICS, WHOLE
 from tidyfeed.operators.scan import previous_two, trailing_month_sums
 
 # Years of earnings that a cyclically adjusted price-earnings ratio looks back on.
@@ -77,8 +77,8 @@ def chart_line_points(cleaned: DataFrame, width: int = CHART_WIDTH, metrics: Seq
     """The readings that a line chart ``width`` pixels wide needs to look as if it had all of them.
 
     Of a series' values that fall on one pixel, the earliest, latest, lowest and highest are kept (the first
-    of equal ones). ``cleaned`` needs the bucket column. Rows of a pixel combine before they move, so a series
-    of any length ends as at most ``width`` groups.
+    of equal ones). ``cleaned`` needs the bucket column. Series in one piece are thinned where their rows are. Of
+    long series the rows of a pixel combine before they move, so any length ends as at most ``width`` groups.
     """
     at = cleaned.withColumn("_s", _seconds(F.col("obs_time")))
     spans = series_totals(at, {"_from": ("min", "_s"), "_to": ("max", "_s")})
@@ -93,6 +93,10 @@ def chart_line_points(cleaned: DataFrame, width: int = CHART_WIDTH, metrics: Seq
                            for e in ends])
         return F.array_distinct(points).alias(m)
 
-    pixels = spans.groupBy("series_id", pixel.cast("bigint").alias("pixel")).agg(*[kept(m) for m in metrics])
-    points = pixels.select("series_id", "pixel", F.explode(F.concat(*metrics)).alias("p")).where("p.obs_time is not null")
+    def pixels(rows: DataFrame, *keys: str) -> DataFrame:
+        kept_here = rows.groupBy(*keys, pixel.cast("bigint").alias("pixel")).agg(*[kept(m) for m in metrics])
+        return kept_here.select("series_id", "pixel", F.explode(F.concat(*metrics)).alias("p"))
+
+    short = pixels(spans.where(F.col(BUCKET) == WHOLE), "series_id", BUCKET)
+    points = short.unionByName(pixels(spans.where(F.col(BUCKET) != WHOLE), "series_id")).where("p.obs_time is not null")
     return points.select("series_id", "p.metric", "p.obs_time", "pixel", "p.value")
