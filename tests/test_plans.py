@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import collections
+
 import pytest
 
 from tests.conftest import data_dir
+from tidyfeed.operators.cells import cell_findings, record_errors
 from tidyfeed.plans import feeds as Fd
 from tidyfeed.plans import series as S
 
@@ -49,3 +52,19 @@ def test_filters_and_columns_reach_the_scan(spark):
 def test_findings_read_the_lines_once(spark):
     plan = _plan(Fd.feed_findings(spark, data_dir("sf0.001")))
     assert plan.count("feed_lines.parquet") == 1
+
+
+@pytest.mark.parametrize("job", [Fd.validation_log], ids=lambda j: j.__name__)
+def test_feed_reports_read_the_lines_once(spark, job):
+    plan = _plan(job(spark, data_dir("sf0.001")))
+    assert plan.count("feed_lines.parquet") == 1
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_errors_of_a_record_are_its_error_findings(spark, strict):
+    cells = ["", "-5", "7", "101", "", "0", "x"]
+    rows = [(1, i, cells[i:] + cells[:i]) for i in range(len(cells))] + [(1, 99, [])]
+    body = spark.createDataFrame(rows, "file_id long, pos long, cells array<string>")
+    counted = {r.pos: r.n for r in body.select("pos", record_errors(strict).alias("n")).collect()}
+    listed = collections.Counter(r.pos for r in cell_findings(body, strict).where("severity = 'error'").collect())
+    assert counted == {pos: listed[pos] for _, pos, _ in rows}
