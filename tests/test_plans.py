@@ -54,7 +54,7 @@ def test_findings_read_the_lines_once(spark):
     assert plan.count("feed_lines.parquet") == 1
 
 
-@pytest.mark.parametrize("job", [Fd.validation_log, Fd.worst_files_top10], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [Fd.validation_log, Fd.worst_files_top10, Fd.approx_distinct_students], ids=lambda j: j.__name__)
 def test_feed_reports_read_the_lines_once(spark, job):
     plan = _plan(job(spark, data_dir("sf0.001")))
     assert plan.count("feed_lines.parquet") == 1
